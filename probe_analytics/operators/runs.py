@@ -54,9 +54,10 @@ def annotate_lines(
 ) -> DataFrame:
     """Distinct lines with `effective_ts`, `run_id` and the `recovery` and `closes_run` flags.
 
-    Input: target, seq, ts, is_failure, is_success (copies of a `(target, seq)` allowed).
-    Output adds: recovery, effective_ts, run_id, closes_run (a recovery whose run holds at
-    least one failure), chunk.
+    Input: target, seq, ts, is_failure, is_success and any further per-line columns (copies
+    of a `(target, seq)` allowed). Output adds: recovery, prior_ts (stamp of the latest
+    stamped line strictly before), effective_ts, run_id, closes_run (a recovery whose run
+    holds at least one failure), chunk.
 
     One shuffle by `(target, chunk)` removes copies and feeds the per-chunk window; only
     the small per-chunk summary is shuffled by target.
@@ -79,12 +80,14 @@ def annotate_lines(
         "*",
         F.coalesce(F.sum(F.col("recovery").cast("long")).over(before), F.lit(0)).alias("local_runs"),
         F.last("ts", ignorenulls=True).over(upto).alias("local_ts"),
+        F.last("ts", ignorenulls=True).over(before).alias("local_prior_ts"),
         F.last("kind", ignorenulls=True).over(before).alias("local_kind"),
     )
     carried = exclusive_prefix(
         summary, "target", "chunk", sums=["runs"], lasts=["last_ts", "last_kind"], block_width=block_width
     ).select("target", "chunk", "prev_runs", "prev_last_ts", "prev_last_kind")
     joined = local.join(carried, ["target", "chunk"], "inner")
+    extra = [c for c in flags.columns if c not in ("target", "seq", "ts", "is_failure", "is_success")]
     return joined.select(
         "target",
         "seq",
@@ -92,7 +95,9 @@ def annotate_lines(
         "ts",
         "is_failure",
         "is_success",
+        *extra,
         "recovery",
+        F.coalesce("local_prior_ts", "prev_last_ts").alias("prior_ts"),
         F.coalesce("local_ts", "prev_last_ts").alias("effective_ts"),
         (F.col("prev_runs") + F.col("local_runs")).alias("run_id"),
         (F.col("recovery") & F.coalesce("local_kind", "prev_last_kind")).alias("closes_run"),

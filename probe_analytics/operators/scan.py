@@ -45,14 +45,16 @@ def exclusive_prefix(
     lasts: Sequence[str] = (),
     block_width: int = DEFAULT_BLOCK_WIDTH,
     prefix: str = "prev_",
+    maxes: Sequence[str] = (),
 ) -> DataFrame:
     """For each row, combine all rows of the same key with a smaller `order` value.
 
     Adds `prev_<c>` for each column in `sums` (sum over earlier rows, 0 when none) and
     for each column in `lasts` (last non-NULL value over earlier rows in order, NULL when
-    none). `order` must be unique per key.
+    none) and for each column in `maxes` (largest value over earlier rows, NULL when none).
+    `order` must be unique per key.
     """
-    if not sums and not lasts:
+    if not sums and not lasts and not maxes:
         raise ValueError("nothing to scan")
     # One shuffle of the summary feeds both the in-block scan and the block totals.
     summary = summary.withColumn("_block", bucket_of(order, block_width)).repartition(key, "_block")
@@ -62,10 +64,12 @@ def exclusive_prefix(
         "*",
         *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_in_{c}") for c in sums],
         *[F.last(c, ignorenulls=True).over(within).alias(f"_in_{c}") for c in lasts],
+        *[F.max(c).over(within).alias(f"_in_{c}") for c in maxes],
     )
     blocks = summary.groupBy(key, "_block").agg(
         *[F.sum(c).alias(f"_tot_{c}") for c in sums],
         *[last_in_order(c, order).alias(f"_tot_{c}") for c in lasts],
+        *[F.max(c).alias(f"_tot_{c}") for c in maxes],
     )
     earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
@@ -73,12 +77,14 @@ def exclusive_prefix(
         "_block",
         *[F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)).alias(f"_blk_{c}") for c in sums],
         *[F.last(f"_tot_{c}", ignorenulls=True).over(earlier).alias(f"_blk_{c}") for c in lasts],
+        *[F.max(f"_tot_{c}").over(earlier).alias(f"_blk_{c}") for c in maxes],
     )
     out = rows.join(blocks, [key, "_block"], "inner")
     return out.select(
         *[c for c in summary.columns if c != "_block"],
         *[(F.col(f"_blk_{c}") + F.col(f"_in_{c}")).alias(prefix + c) for c in sums],
         *[F.coalesce(F.col(f"_in_{c}"), F.col(f"_blk_{c}")).alias(prefix + c) for c in lasts],
+        *[F.greatest(F.col(f"_in_{c}"), F.col(f"_blk_{c}")).alias(prefix + c) for c in maxes],
     )
 
 
