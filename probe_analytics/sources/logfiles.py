@@ -56,11 +56,13 @@ def read_log_files(spark: SparkSession, folder: str, pattern: str = LOG_GLOB) ->
         F.sum(F.octet_length("line") + F.lit(1)).alias("bytes"),
         F.first("size").alias("size"),
     )
-    placed = exclusive_prefix(splits, "path", "split", sums=["lines", "bytes"])
-    # The text reader drops a leading byte-order mark; the three missing bytes reveal it.
-    placed = placed.withColumn(
-        "has_mark", (F.col("size") - F.col("prev_bytes") - F.col("bytes")) >= F.lit(2)
-    ).select("path", "split", "first_row", "prev_lines", "has_mark")
+    placed = exclusive_prefix(splits, "path", "split", sums=["lines"])
+    # The text reader drops a leading byte-order mark; the three bytes it leaves unaccounted
+    # for in the file size reveal it (a missing final newline accounts for one at most).
+    marks = splits.groupBy("path").agg(
+        ((F.first("size") - F.sum("bytes")) >= F.lit(2)).alias("has_mark")
+    )
+    placed = placed.join(marks, "path").select("path", "split", "first_row", "prev_lines", "has_mark")
     rows = raw.join(placed, ["path", "split"], "inner")
     seq = (F.col("prev_lines") + F.col("row_id") - F.col("first_row") + F.lit(1)).alias("seq")
     line = F.when(

@@ -76,6 +76,7 @@ def assert_same_rows(df, base_dir: str, sql: str):
     got = normalized(tuple(r) for r in df.collect())
     want = normalized(expected)
     if got != want:
-        extra = [r for r in got if r not in set(want)][:5]
-        missing = [r for r in want if r not in set(got)][:5]
+        got_set, want_set = set(got), set(want)
+        extra = [r for r in got if r not in want_set][:5]
+        missing = [r for r in want if r not in got_set][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)}; extra {extra}; missing {missing}")
