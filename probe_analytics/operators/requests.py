@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.text import outage_line
 from .availability import totals_from_flags
@@ -50,7 +51,7 @@ def check_requests(requests: DataFrame, log_targets: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def folded(names: pd.Series) -> pd.Series:
     """Target spelling normal form: surrounding white space removed, full Unicode case folding."""
     return names.map(lambda s: None if s is None else s.strip().casefold())
