@@ -107,9 +107,12 @@ def advance(target: str, pdf: pd.DataFrame, state: tuple, min_fails: int) -> tup
         events.append(_event("alert", target, version, run_id=int(run), start_ts=per_run.at[run, "start_ts"],
                              seq=int(at_seq), ts=at_ts))
 
-    new_run = int(runs[-1])
-    new_fails = int(per_run.at[new_run, "fails"])
-    new_start = per_run.at[new_run, "start_ts"] if new_fails > 0 else None
+    new_run = int(run_id + rec_int.sum())
+    if recovery[-1]:
+        new_fails, new_start = 0, None
+    else:
+        new_fails = int(per_run.at[new_run, "fails"])
+        new_start = per_run.at[new_run, "start_ts"] if new_fails > 0 else None
     new_ts = effective[-1]
     ok += int(success.sum())
     lost += int(failure.sum())
