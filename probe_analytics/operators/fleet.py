@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import seconds_between
+from ..sources.sinks import cut_lineage
 from .periods import UNKNOWN_PERIOD
 from .scan import exclusive_prefix
 
@@ -99,9 +100,9 @@ def closed_intervals(outages: DataFrame) -> DataFrame:
     outages that overlap both cover the bucket of the later start. The id table holds one
     row per distinct hour prefix, which grows with the time span, not with the data.
     """
-    nodes = outages.where(
+    nodes = cut_lineage(outages.where(
         F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("start_ts") <= F.col("end_ts"))
-    ).select("target", "run_id", "start_ts", "end_ts")
+    ).select("target", "run_id", "start_ts", "end_ts"))
     prefixes = (
         nodes.select(F.substring("start_ts", 1, 13).alias("prefix"))
         .union(nodes.select(F.substring("end_ts", 1, 13).alias("prefix")))
@@ -110,7 +111,7 @@ def closed_intervals(outages: DataFrame) -> DataFrame:
     ids = prefixes.withColumn("bucket", F.row_number().over(Window.orderBy("prefix")).cast("long"))
     start_ids = ids.select(F.col("prefix").alias("_sp"), F.col("bucket").alias("first_bucket"))
     end_ids = ids.select(F.col("prefix").alias("_ep"), F.col("bucket").alias("last_bucket"))
-    return (
+    return cut_lineage(
         nodes.withColumn("_sp", F.substring("start_ts", 1, 13))
         .withColumn("_ep", F.substring("end_ts", 1, 13))
         .join(start_ids, "_sp")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.text import outage_line, period_line, total_line
 from .availability import availability_totals
 from .periods import check_granularity, outages_by_period
+from ..sources.sinks import cut_lineage
 from .scan import number_within
 from .runs import DEFAULT_BLOCK_WIDTH, DEFAULT_CHUNK_WIDTH, DEFAULT_MIN_FAILS, check_min_fails, detect_outages
 
@@ -44,6 +45,7 @@ def summary_lines(periods: DataFrame, totals: DataFrame, first_col: str = "first
     availability_pct; `totals` has target, ok, lost, availability_pct, downtime.
     """
     pct = "availability_pct" if "availability_pct" in periods.columns else None
+    periods = cut_lineage(periods)
     buckets = number_within(periods, "target", first_col).select(
         "target", "line_no", period_line("period", "outages", "total_fails", pct).alias("text")
     )

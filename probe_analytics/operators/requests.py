@@ -17,6 +17,7 @@ from ..functions.text import outage_line
 from .availability import totals_from_flags
 from .periods import GRANULARITIES, UNKNOWN_PERIOD, hourly_availability
 from .reports import summary_lines
+from ..sources.sinks import cut_lineage
 from .scan import number_within
 
 DEFAULT_MIN_FAILS = 3
@@ -84,7 +85,7 @@ def serve_requests(checked: DataFrame, runs: DataFrame, flags: DataFrame) -> Dat
     Output: request_id, line_no, text.
     """
     valid = checked.where(F.col("is_valid")).select("request_id", "target", "min_fails_used", "mode")
-    kept = valid.join(runs, "target").where(F.col("fails") >= F.col("min_fails_used"))
+    kept = cut_lineage(valid.join(runs, "target").where(F.col("fails") >= F.col("min_fails_used")))
 
     listed = number_within(kept.where(F.col("mode") == F.lit(MODE_LIST)), "request_id", "run_id").select(
         "request_id", "line_no", outage_line("start_ts", "end_ts", "fails").alias("text")

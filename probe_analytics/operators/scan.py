@@ -100,8 +100,12 @@ def number_within(
 
     Rows are numbered inside buckets of `bucket_width` order values, and each bucket adds
     the row count of all earlier buckets of its key, so no task holds all rows of a key.
+    The rows are read twice (numbering and bucket counts), so they are computed once and
+    checkpointed first.
     """
-    bucketed = rows.withColumn("_nb", bucket_of(order, bucket_width))
+    from ..sources.sinks import cut_lineage
+
+    bucketed = cut_lineage(rows.withColumn("_nb", bucket_of(order, bucket_width)))
     local = bucketed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(key, "_nb").orderBy(order)).cast("long")
     )

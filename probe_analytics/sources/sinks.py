@@ -34,3 +34,16 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
     return spark.read.parquet(target)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute `df` once and store it in the checkpoint folder, for plans that read it several times.
+
+    Used at fork points of small derived tables (outages, report rows), so the log is not
+    scanned and shuffled again for every branch.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
