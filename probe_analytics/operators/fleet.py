@@ -184,3 +184,33 @@ def incident_clusters(outages: DataFrame) -> DataFrame:
     return labelled.join(incidents, "incident").select(
         "target", "run_id", "incident_start", "incident_end", "incident_outages", "incident_targets"
     )
+
+
+def time_between_outages(outages: DataFrame) -> DataFrame:
+    """Per outage: the start of the same target's previous outage and the seconds since it.
+
+    The previous outage is the one with the next smaller run_id; the lookup is the chunked
+    prefix scan, so a target with very many outages is still spread over many tasks.
+    Seconds are NULL when either start is NULL or not a real calendar time.
+    Output: target, run_id, start_ts, prev_start_ts, seconds_since_prev.
+    """
+    return _previous_start(cut_lineage(outages.select("target", "run_id", "start_ts")))
+
+
+def _previous_start(outages: DataFrame) -> DataFrame:
+    # The previous outage's start may be NULL, which "last non-NULL" would skip, so the
+    # scan carries the previous run_id (never NULL) and the start is joined back by key.
+    keyed = outages.select("target", "run_id", F.col("run_id").alias("_rid"))
+    carried = exclusive_prefix(keyed, "target", "run_id", lasts=["_rid"]).select(
+        "target", "run_id", F.col("prev__rid").alias("prev_run_id")
+    )
+    starts = outages.select("target", F.col("run_id").alias("prev_run_id"), F.col("start_ts").alias("prev_start_ts"))
+    joined = (
+        outages.select("target", "run_id", "start_ts")
+        .join(carried, ["target", "run_id"])
+        .join(starts, ["target", "prev_run_id"], "left")
+    )
+    return joined.select(
+        "target", "run_id", "start_ts", "prev_start_ts",
+        seconds_between("prev_start_ts", "start_ts").cast("long").alias("seconds_since_prev"),
+    )

@@ -269,3 +269,18 @@ known AS (SELECT * FROM hourly_counts WHERE hour <> 'unknown'),
 stats AS (SELECT target, avg(lost::DOUBLE) AS mean_lost, stddev_pop(lost::DOUBLE) AS sd_lost FROM known GROUP BY target)
 SELECT k.target, k.hour, k.lost, s.mean_lost, s.sd_lost FROM known k JOIN stats s USING (target)
 WHERE k.lost > s.mean_lost + 3.0 * s.sd_lost"""
+
+
+def time_between_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds from each outage's start back to the start of the target's previous outage."""
+    return fleet_ops.time_between_outages(_outages(spark, base_dir))
+
+
+TIME_BETWEEN_SQL = with_ctes(RUNS_CTE) + f""",
+paired AS (
+  SELECT target, run_id, start_ts, lag(start_ts) OVER (PARTITION BY target ORDER BY run_id) AS prev_start_ts
+  FROM outages
+)
+SELECT target, run_id, start_ts, prev_start_ts,
+  (epoch({_REAL_TIME.format(c='start_ts')}) - epoch({_REAL_TIME.format(c='prev_start_ts')}))::BIGINT AS seconds_since_prev
+FROM paired"""

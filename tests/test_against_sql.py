@@ -39,6 +39,7 @@ PAIRS = [
     (fleet.co_outage_pairs, fleet.CO_OUTAGE_PAIRS_SQL),
     (fleet.incident_clusters, fleet.INCIDENTS_SQL),
     (fleet.anomalous_loss_hours, fleet.ANOMALOUS_HOURS_SQL),
+    (fleet.time_between_outages, fleet.TIME_BETWEEN_SQL),
     (logs.log_quality_profile, logs.LOG_QUALITY_SQL),
     (logs.timestamp_regressions, logs.REGRESSIONS_SQL),
     (logs.monitor_sessions, logs.SESSIONS_SQL),
