@@ -54,6 +54,18 @@ def totals_from_flags(flags: DataFrame) -> DataFrame:
     )
 
 
+def counts_to_totals(counts: DataFrame) -> DataFrame:
+    """Availability totals from per-target ok and lost counts; targets with neither are left out."""
+    return counts.where((F.col("ok") + F.col("lost")) > 0).select(
+        "target",
+        "ok",
+        "lost",
+        availability_pct().alias("availability_pct"),
+        F.col("lost").alias("downtime_seconds"),
+        duration_text("lost").alias("downtime"),
+    )
+
+
 def _bucketed(
     log_lines: DataFrame, length: int, chunk_width: int, block_width: int
 ) -> DataFrame:

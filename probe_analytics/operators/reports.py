@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from ..functions.text import outage_line, period_line, total_line
-from .availability import availability_totals
+from .availability import counts_to_totals
 from .periods import check_granularity, outages_by_period
 from ..sources.sinks import cut_lineage
 from .scan import number_within
 from .runs import DEFAULT_BLOCK_WIDTH, DEFAULT_CHUNK_WIDTH, DEFAULT_MIN_FAILS, check_min_fails, detect_outages
+from .runs import runs_and_line_counts
 
 REPORT_COLUMNS = ["target", "line_no", "text"]
 
@@ -68,12 +70,13 @@ def coarse_report(
 ) -> DataFrame:
     """The hourly or daily summary of every target: bucket lines, then the total line.
 
-    Totals count every line, so they need not agree with the outage buckets. Both branches
-    start from the same shuffle of distinct lines, which Spark runs once.
+    Totals count every line, so they need not agree with the outage buckets. Runs and line
+    counts come from one scan and one shuffle of the log.
     """
     check_min_fails(min_fails)
     check_granularity(granularity)
-    outages = detect_outages(log_lines, min_fails, chunk_width, block_width)
+    runs, counts = runs_and_line_counts(log_lines, chunk_width, block_width)
+    outages = runs.where(F.col("fails") >= F.lit(min_fails))
     periods = outages_by_period(outages, granularity)
-    totals = availability_totals(log_lines, chunk_width)
+    totals = counts_to_totals(counts)
     return summary_lines(periods, totals)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.text import outage_line
-from .availability import totals_from_flags
 from .periods import GRANULARITIES, UNKNOWN_PERIOD, hourly_availability
 from .reports import summary_lines
 from ..sources.sinks import cut_lineage
@@ -77,11 +76,11 @@ def target_suggestions(requests: DataFrame, log_targets: DataFrame) -> DataFrame
     )
 
 
-def serve_requests(checked: DataFrame, runs: DataFrame, flags: DataFrame) -> DataFrame:
+def serve_requests(checked: DataFrame, runs: DataFrame, totals: DataFrame) -> DataFrame:
     """Report lines for every valid request: its outage list or its hourly or daily summary.
 
     `checked` is the output of `check_requests`; `runs` are failure runs of all targets at
-    threshold one; `flags` are distinct flag rows (for the total line).
+    threshold one; `totals` are availability totals per target (for the total line).
     Output: request_id, line_no, text.
     """
     valid = checked.where(F.col("is_valid")).select("request_id", "target", "min_fails_used", "mode")
@@ -107,7 +106,6 @@ def serve_requests(checked: DataFrame, runs: DataFrame, flags: DataFrame) -> Dat
     ).withColumn(
         "availability_pct", F.when(F.col("mode") == F.lit("hour"), hourly_availability())
     )
-    totals = totals_from_flags(flags)
     coarse_requests = valid.where(F.col("mode").isin(*GRANULARITIES))
     request_totals = coarse_requests.join(totals, "target").drop("target")
     summaries = summary_lines(

@@ -56,8 +56,9 @@ def annotate_lines(
 
     Input: target, seq, ts, is_failure, is_success and any further per-line columns (copies
     of a `(target, seq)` allowed). Output adds: recovery, prior_ts (stamp of the latest
-    stamped line strictly before), effective_ts, run_id, closes_run (a recovery whose run
-    holds at least one failure), chunk.
+    stamped line strictly before), effective_ts, run_id, prior_kind (whether the latest
+    earlier failure-or-recovery line was a failure; NULL when there is none), closes_run (a
+    recovery whose run holds at least one failure), chunk.
 
     One shuffle by `(target, chunk)` removes copies and feeds the per-chunk window; only
     the small per-chunk summary is shuffled by target.
@@ -100,6 +101,7 @@ def annotate_lines(
         F.coalesce("local_prior_ts", "prev_last_ts").alias("prior_ts"),
         F.coalesce("local_ts", "prev_last_ts").alias("effective_ts"),
         (F.col("prev_runs") + F.col("local_runs")).alias("run_id"),
+        F.coalesce("local_kind", "prev_last_kind").alias("prior_kind"),
         (F.col("recovery") & F.coalesce("local_kind", "prev_last_kind")).alias("closes_run"),
     )
 
@@ -176,3 +178,168 @@ def detect_outages(
     check_min_fails(min_fails)
     runs = failure_runs(log_lines, chunk_width, block_width)
     return runs.where(F.col("fails") >= F.lit(min_fails)).select(*OUTAGE_COLUMNS)
+
+
+STATE_COLUMNS = ["target", "last_seq", "run_id", "last_ts", "open_fails", "open_start_ts", "ok", "lost"]
+
+
+def end_state(annotated: DataFrame) -> DataFrame:
+    """Per target, what detection needs to continue after the last line of `annotated`.
+
+    last_seq, run_id of the current (unfinished) run, last_ts (the carried stamp), the lost
+    count and start of the current run, and received and lost line counts.
+    """
+    per_target = annotated.groupBy("target").agg(
+        F.max("seq").alias("last_seq"),
+        F.sum(F.col("recovery").cast("long")).alias("run_id"),
+        last_in_order("ts", "seq").alias("last_ts"),
+        F.sum(F.col("is_success").cast("long")).alias("ok"),
+        F.sum(F.col("is_failure").cast("long")).alias("lost"),
+    )
+    open_runs = failure_runs_from_lines(annotated).where(F.col("is_open")).select(
+        "target", "run_id", F.col("fails").alias("open_fails"), F.col("start_ts").alias("open_start_ts")
+    )
+    state = per_target.join(open_runs, ["target", "run_id"], "left")
+    return state.select(
+        "target", "last_seq", "run_id", "last_ts",
+        F.coalesce(F.col("open_fails"), F.lit(0)).cast("long").alias("open_fails"),
+        "open_start_ts", "ok", "lost",
+    )
+
+
+def continue_detection(
+    new_flags: DataFrame,
+    state: DataFrame,
+    min_fails: int = DEFAULT_MIN_FAILS,
+    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+) -> tuple[DataFrame, DataFrame]:
+    """Detect outages in lines that follow already processed logs, from their end state only.
+
+    `new_flags` are flag rows of new lines (target, seq, ts, is_failure, is_success); lines at
+    or below a target's `last_seq` are ignored. Run numbers continue from the state, the
+    carried stamp fills lines before the first new stamp, and the unfinished run of the state
+    is extended (or closed) by the new lines. Cost grows with the new lines, not the history.
+
+    Returns (outages that are new or changed, the new end state).
+    """
+    check_min_fails(min_fails)
+    seen = state.select("target", F.col("last_seq").alias("_seen"))
+    fresh = new_flags.join(seen, "target", "left").where(
+        F.col("_seen").isNull() | (F.col("seq") > F.col("_seen"))
+    ).drop("_seen")
+    lines = annotate_lines(fresh, chunk_width, block_width)
+    prior = state.select(
+        "target", F.col("run_id").alias("_run0"), F.col("last_ts").alias("_ts0"),
+        F.col("open_fails").alias("_fails0"), F.col("open_start_ts").alias("_start0"),
+    )
+    lines = lines.join(prior, "target", "left").select(
+        "target", "seq", "ts", "is_failure", "is_success", "recovery",
+        (F.coalesce(F.col("_run0"), F.lit(0)) + F.col("run_id")).alias("run_id"),
+        F.coalesce(F.col("effective_ts"), F.col("_ts0")).alias("effective_ts"),
+        (F.col("recovery") & F.coalesce(F.col("prior_kind"), F.coalesce(F.col("_fails0"), F.lit(0)) > 0)).alias(
+            "closes_run"
+        ),
+    )
+    pieces = failure_runs_from_lines(lines)
+    merged = pieces.join(prior, (pieces["target"] == prior["target"]) & (pieces["run_id"] == prior["_run0"]), "left")
+    continues = F.col("_run0").isNotNull() & (F.col("_fails0") > 0)
+    runs_now = merged.select(
+        pieces["target"], pieces["run_id"],
+        F.when(continues, F.col("_start0")).otherwise(F.col("start_ts")).alias("start_ts"),
+        "end_ts",
+        (F.col("fails") + F.when(continues, F.col("_fails0")).otherwise(F.lit(0))).alias("fails"),
+        "is_open",
+    )
+    changes = runs_now.where(F.col("fails") >= F.lit(min_fails))
+
+    per_target = lines.groupBy("target").agg(
+        F.max("seq").alias("last_seq"),
+        F.sum(F.col("recovery").cast("long")).alias("_rec"),
+        last_in_order("ts", "seq").alias("_last_new_ts"),
+        F.sum(F.col("is_success").cast("long")).alias("_ok"),
+        F.sum(F.col("is_failure").cast("long")).alias("_lost"),
+    )
+    open_now = runs_now.where(F.col("is_open")).select(
+        "target", F.col("run_id").alias("_open_run"), F.col("fails").alias("_open_fails"),
+        F.col("start_ts").alias("_open_start"),
+    )
+    earlier = state.select("target", F.col("ok").alias("_ok0"), F.col("lost").alias("_lost0"))
+    current = (
+        per_target.join(prior, "target", "left")
+        .join(earlier, "target", "left")
+        .withColumn("run_id", F.coalesce(F.col("_run0"), F.lit(0)) + F.col("_rec"))
+        .join(open_now, "target", "left")
+    )
+    unchanged_run = F.col("run_id") == F.col("_run0")
+    has_open = F.col("_open_run") == F.col("run_id")
+    grown = current.select(
+        "target",
+        "last_seq",
+        "run_id",
+        F.coalesce(F.col("_last_new_ts"), F.col("_ts0")).alias("last_ts"),
+        F.when(has_open, F.col("_open_fails")).when(unchanged_run, F.col("_fails0")).otherwise(F.lit(0))
+        .cast("long").alias("open_fails"),
+        F.when(has_open, F.col("_open_start")).when(unchanged_run, F.col("_start0")).alias("open_start_ts"),
+        (F.coalesce(F.col("_ok0"), F.lit(0)) + F.col("_ok")).alias("ok"),
+        (F.coalesce(F.col("_lost0"), F.lit(0)) + F.col("_lost")).alias("lost"),
+    )
+    untouched = state.join(per_target.select("target"), "target", "left_anti").select(*STATE_COLUMNS)
+    return changes, untouched.unionByName(grown.select(*STATE_COLUMNS))
+
+
+LINE_COUNT_COLUMNS = ["lines", "ok", "lost", "recoveries", "first_seq", "last_seq", "first_ts", "last_ts"]
+
+
+def runs_and_line_counts(
+    log_lines: DataFrame,
+    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+) -> tuple[DataFrame, DataFrame]:
+    """Failure runs and per-target line counts from one scan and one shuffle of the log.
+
+    Both come out of a single plan (their branches share the shuffle of distinct lines),
+    which is computed once and checkpointed, since reports and state need both. Returns
+    (runs: target, run_id, start_ts, end_ts, fails, is_open, first_seq, end_seq;
+    counts: target, lines, ok, lost, recoveries, first_seq, last_seq, first_ts, last_ts).
+    """
+    from ..sources.sinks import cut_lineage
+
+    flags = probe_flags(log_lines)
+    runs = failure_runs_from_lines(annotate_lines(flags, chunk_width, block_width))
+    rows = chunked_distinct(flags, chunk_width)
+    counts = rows.groupBy("target").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("is_success").cast("long")).alias("ok"),
+        F.sum(F.col("is_failure").cast("long")).alias("lost"),
+        F.sum((F.col("is_success") & ~F.col("is_failure")).cast("long")).alias("recoveries"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.min(F.when(F.col("ts").isNotNull(), F.struct("seq", "ts"))).getField("ts").alias("first_ts"),
+        last_in_order("ts", "seq").alias("last_ts"),
+    )
+    both = cut_lineage(
+        runs.withColumn("_part", F.lit("run")).unionByName(
+            counts.withColumn("_part", F.lit("count")), allowMissingColumns=True
+        )
+    )
+    run_part = both.where(F.col("_part") == "run").select(
+        "target", "run_id", "start_ts", "end_ts", "fails", "is_open", "first_seq", "end_seq"
+    )
+    count_part = both.where(F.col("_part") == "count").select("target", *LINE_COUNT_COLUMNS)
+    return run_part, count_part
+
+
+def state_from(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """End state per target (see `end_state`) from `runs_and_line_counts` output."""
+    open_runs = runs.where(F.col("is_open")).select(
+        "target", "run_id", F.col("fails").alias("open_fails"), F.col("start_ts").alias("open_start_ts")
+    )
+    state = counts.select(
+        "target", "last_seq", F.col("recoveries").alias("run_id"), "last_ts", "ok", "lost"
+    ).join(open_runs, ["target", "run_id"], "left")
+    return state.select(
+        "target", "last_seq", "run_id", "last_ts",
+        F.coalesce(F.col("open_fails"), F.lit(0)).cast("long").alias("open_fails"),
+        "open_start_ts", "ok", "lost",
+    )

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.runs import OUTAGE_COLUMNS, detect_outages
-from ..sources.ingest import ingest_output, read_log
+from ..operators import runs as run_ops
+from ..operators.lines import probe_flags
+from ..operators.runs import OUTAGE_COLUMNS
+from ..sources.ingest import ingest, ingest_output, read_log
 from ..sources.sinks import fresh_path, write_table
 from ..sources.tables import PROBE_LOG, probe_output, table_path
 from .sql import RUNS_CTE, with_ctes
@@ -43,30 +45,42 @@ def upsert(current: DataFrame, changes: DataFrame, keys: list) -> DataFrame:
     return current.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 
-def refresh_outages(
-    spark: SparkSession, log_paths: list, raw_output: DataFrame, run: str, outage_table: DataFrame
-) -> DataFrame:
-    """Append newly stamped output to the log and upsert the outages of the targets it touched.
+def build_outage_table(spark: SparkSession, log_paths: list, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Outages of a stored log and the per-target end state detection continues from, as tables."""
+    runs, counts = run_ops.runs_and_line_counts(read_log(spark, log_paths))
+    outages = runs.where(F.col("fails") >= 3).select(*OUTAGE_COLUMNS)
+    table = write_table(outages, "outages", f"{folder}/outages/v0")
+    state = write_table(run_ops.state_from(runs, counts), "state", f"{folder}/state/v0")
+    return table, state
+
 
-    Appending lines after the end of a log never changes earlier run numbers, so outages of
-    untouched targets stay as they are and the touched targets are recomputed whole.
+def refresh_outages(
+    spark: SparkSession, log_paths: list, raw_output: DataFrame, folder: str,
+    outage_table: DataFrame, state: DataFrame, version: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Append newly stamped output to the log and upsert the outages it created or changed.
+
+    Only the appended lines are read: detection continues from the stored end state of every
+    target, so the cost follows the new lines, not the history. Rerunning appends nothing
+    and changes nothing.
     """
-    appended = ingest_output(
-        raw_output, log_paths, append_to=f"{run}/log", echo_to=f"{run}/echo", quarantine_to=f"{run}/quarantine"
+    _, appended = ingest(
+        raw_output, log_paths, append_to=f"{folder}/log", echo_to=f"{folder}/echo/v{version}",
+        quarantine_to=f"{folder}/quarantine/v{version}",
     )
-    touched = appended.select("target").distinct()
-    combined = read_log(spark, [*log_paths, f"{run}/log"]).join(touched, "target", "left_semi")
-    changes = detect_outages(combined)
-    return upsert(outage_table, changes, ["target", "run_id"]).select(*OUTAGE_COLUMNS)
+    changes, new_state = run_ops.continue_detection(probe_flags(appended), state)
+    table = write_table(upsert(outage_table, changes, ["target", "run_id"]), "outages", f"{folder}/outages/v{version}")
+    new_state = write_table(new_state, "state", f"{folder}/state/v{version}")
+    return table, new_state
 
 
 def refresh_outages_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the outage table from the stored log, then merge new monitor output and upsert."""
-    run = fresh_path(spark, "refresh_outages_table")
+    folder = fresh_path(spark, "refresh_outages_table")
     log_paths = [table_path(base_dir, PROBE_LOG)]
-    base = write_table(detect_outages(read_log(spark, log_paths)), "outages", f"{run}/outages/v0")
-    refreshed = refresh_outages(spark, log_paths, probe_output(spark, base_dir), run, base)
-    return write_table(refreshed, "outages", f"{run}/outages/v1")
+    table, state = build_outage_table(spark, log_paths, folder)
+    table, _ = refresh_outages(spark, log_paths, probe_output(spark, base_dir), folder, table, state, 1)
+    return table
 
 
 REFRESHED_OUTAGES_SQL = with_ctes(

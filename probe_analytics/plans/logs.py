@@ -140,22 +140,13 @@ FROM days WHERE ok + lost > 0"""
 
 def target_summary_table(log_lines: DataFrame) -> DataFrame:
     """One row per target: volume, availability counts, first and last stamps, outages, state."""
-    flags = avail.distinct_flags(log_lines)
-    lines = flags.groupBy("target").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("is_success").cast("long")).alias("ok"),
-        F.sum(F.col("is_failure").cast("long")).alias("lost"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.min(F.when(F.col("ts").isNotNull(), F.struct("seq", "ts"))).getField("ts").alias("first_ts"),
-        run_ops.last_in_order("ts", "seq").alias("last_ts"),
-    )
-    outages = run_ops.detect_outages(log_lines, min_fails=3).groupBy("target").agg(
+    runs, counts = run_ops.runs_and_line_counts(log_lines)
+    outages = runs.where(F.col("fails") >= 3).groupBy("target").agg(
         F.count(F.lit(1)).alias("outages"),
         F.max("fails").alias("longest_fails"),
         F.max(F.col("is_open").cast("int")).alias("_down"),
     )
-    return lines.join(outages, "target", "left").select(
+    return counts.join(outages, "target", "left").select(
         "target", "lines", "ok", "lost", "first_seq", "last_seq", "first_ts", "last_ts",
         F.coalesce(F.col("outages"), F.lit(0)).cast("long").alias("outages"),
         F.coalesce(F.col("longest_fails"), F.lit(0)).cast("long").alias("longest_fails"),

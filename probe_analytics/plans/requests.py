@@ -39,4 +39,5 @@ def serve_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report lines of every valid request, each with its own target and threshold."""
     log = probe_log(spark, base_dir)
     checked = request_ops.check_requests(report_requests(spark, base_dir), log)
-    return request_ops.serve_requests(checked, run_ops.failure_runs(log), avail.distinct_flags(log))
+    runs, counts = run_ops.runs_and_line_counts(log)
+    return request_ops.serve_requests(checked, runs, avail.counts_to_totals(counts))

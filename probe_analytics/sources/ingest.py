@@ -84,8 +84,20 @@ def ingest_output(
     the echo and quarantine outputs ("overwrite" for per-batch folders that a replay
     rewrites). Returns the stamped lines, one per distinct `(target, seq)`.
     """
+    return ingest(raw, log_paths, append_to, echo_to, quarantine_to, mode)[0]
+
+
+def ingest(
+    raw: DataFrame,
+    log_paths: Sequence[str],
+    append_to: str,
+    echo_to: str,
+    quarantine_to: str,
+    mode: str = "append",
+) -> tuple[DataFrame, DataFrame]:
+    """As `ingest_output`, returning (stamped lines, the batch of lines appended by this run)."""
     stamped = stamp_lines(raw).dropDuplicates(["target", "seq"])
     quarantined(raw).write.mode(mode).parquet(quarantine_to)
     appended = append_new_lines(stamped, log_paths, append_to)
     appended.write.mode(mode).parquet(echo_to)
-    return stamped
+    return stamped, appended

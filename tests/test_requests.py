@@ -40,7 +40,8 @@ def test_served_reports_equal_reports_at_each_threshold(spark):
     reqs = request_df(spark, [(1, "a", 1, None), (2, "a", None, "hour"), (3, "a", 2, "day"), (4, "b", None, None),
                               (5, "a", 1, None), (6, "zzz", None, None), (7, "b", 9, "day")])
     checked = requests.check_requests(reqs, log)
-    served = requests.serve_requests(checked, runs.failure_runs(log), availability.distinct_flags(log))
+    failure_runs, counts = runs.runs_and_line_counts(log)
+    served = requests.serve_requests(checked, failure_runs, availability.counts_to_totals(counts))
     got = {(r.request_id, r.line_no, r.text) for r in served.collect()}
 
     def lines(report, target):
