@@ -1,0 +1 @@
+"""Batch DataFrame operators over probe logs."""

@@ -8,7 +8,6 @@ expressions, evaluated in the scan stage before any shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions import patterns as P
 

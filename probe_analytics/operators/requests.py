@@ -24,7 +24,7 @@ MODE_LIST = "list"
 
 
 def check_requests(requests: DataFrame, log_targets: DataFrame) -> DataFrame:
-    """Judge each request's options; `reason` names the first problem, NULL when it can run.
+    """Check each request's options; `reason` names the first problem, NULL when it can run.
 
     Output: request_id, target, min_fails_used, mode, reason, is_valid.
     """

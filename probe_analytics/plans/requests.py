@@ -11,7 +11,7 @@ from ..sources.tables import probe_log, report_requests
 
 
 def validate_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each request's options judged as the command line would, with a reason when it cannot run."""
+    """Each request's options checked as the command line would, with a reason when it cannot run."""
     return request_ops.check_requests(report_requests(spark, base_dir), probe_log(spark, base_dir))
 
 

@@ -8,10 +8,9 @@ checkpointed under the shared folder, then the result view is returned as a Data
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.runs import detect_outages
-from ..sources.ingest import LOG_SCHEMA, read_log
+from ..sources.ingest import LOG_SCHEMA
 from ..sources.sinks import fresh_path
 from ..sources.tables import PROBE_LOG, PROBE_OUTPUT, probe_log, table_path
 from ..streaming import outages as live

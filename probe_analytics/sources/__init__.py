@@ -1,0 +1 @@
+"""Table readers, per-target text logs, ingest and table writers."""

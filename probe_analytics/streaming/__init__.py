@@ -1,0 +1 @@
+"""Structured Streaming: incremental outage detection and continuous ingest."""
