@@ -123,26 +123,33 @@ def closed_intervals(outages: DataFrame) -> DataFrame:
 def co_outage_pairs(outages: DataFrame) -> DataFrame:
     """Pairs of targets with overlapping outages: overlap count and earliest overlap start.
 
-    Each outage is repeated once per hour bucket it covers and outages meet only inside a
-    shared bucket; a pair is kept only in the bucket of its later start, so it counts once.
+    Two closed intervals overlap exactly when one starts inside the other. Each outage is
+    repeated once per hour bucket it covers and meets only the outages that start in those
+    buckets, so the join produces the overlapping pairs and, at the edges of an outage, few
+    others; a pair with equal starts is taken in one order only, so it counts once.
     Output: target_a, target_b, overlaps, first_overlap.
     """
-    spans = closed_intervals(outages).withColumn(
-        "bucket", F.explode(F.sequence("first_bucket", "last_bucket"))
-    )
-    a = spans.select([F.col(c).alias("a_" + c) for c in spans.columns])
-    b = spans.select([F.col(c).alias("b_" + c) for c in spans.columns])
-    pairs = a.join(
-        b,
-        (F.col("a_bucket") == F.col("b_bucket"))
-        & (F.col("a_target") < F.col("b_target"))
-        & (F.col("a_start_ts") <= F.col("b_end_ts"))
-        & (F.col("b_start_ts") <= F.col("a_end_ts"))
-        & (F.col("a_bucket") == F.greatest("a_first_bucket", "b_first_bucket")),
-    )
-    return pairs.groupBy(F.col("a_target").alias("target_a"), F.col("b_target").alias("target_b")).agg(
+    nodes = closed_intervals(outages)
+    covering = nodes.select(
+        F.col("target").alias("a_target"), F.col("run_id").alias("a_run"),
+        F.col("start_ts").alias("a_start"), F.col("end_ts").alias("a_end"),
+        F.explode(F.sequence("first_bucket", "last_bucket")).alias("bucket"),
+    )
+    starting = nodes.select(
+        F.col("target").alias("b_target"), F.col("run_id").alias("b_run"),
+        F.col("start_ts").alias("b_start"), F.col("first_bucket").alias("bucket"),
+    )
+    later = (F.col("a_start") < F.col("b_start")) | (
+        (F.col("a_start") == F.col("b_start")) & (F.col("a_target") < F.col("b_target"))
+    )
+    pairs = covering.join(starting, "bucket").where(
+        (F.col("a_target") != F.col("b_target")) & (F.col("b_start") <= F.col("a_end")) & later
+    )
+    return pairs.groupBy(
+        F.least("a_target", "b_target").alias("target_a"), F.greatest("a_target", "b_target").alias("target_b")
+    ).agg(
         F.count(F.lit(1)).alias("overlaps"),
-        F.min(F.greatest("a_start_ts", "b_start_ts")).alias("first_overlap"),
+        F.min("b_start").alias("first_overlap"),
     )
 
 
