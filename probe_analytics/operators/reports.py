@@ -48,7 +48,7 @@ def summary_lines(periods: DataFrame, totals: DataFrame, first_col: str = "first
     """
     pct = "availability_pct" if "availability_pct" in periods.columns else None
     periods = cut_lineage(periods)
-    buckets = number_within(periods, "target", first_col).select(
+    buckets = number_within(periods, "target", first_col, materialize=False).select(
         "target", "line_no", period_line("period", "outages", "total_fails", pct).alias("text")
     )
     # The total line follows the last bucket line of its target.

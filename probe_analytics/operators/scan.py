@@ -95,17 +95,20 @@ def number_within(
     alias: str = "line_no",
     bucket_width: int = DEFAULT_CHUNK_WIDTH,
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    materialize: bool = True,
 ) -> DataFrame:
     """Number the rows of each key 1, 2, … in `order` (unique per key, integral).
 
     Rows are numbered inside buckets of `bucket_width` order values, and each bucket adds
     the row count of all earlier buckets of its key, so no task holds all rows of a key.
     The rows are read twice (numbering and bucket counts), so they are computed once and
-    checkpointed first.
+    checkpointed first, unless the caller already did (`materialize=False`).
     """
     from ..sources.sinks import cut_lineage
 
-    bucketed = cut_lineage(rows.withColumn("_nb", bucket_of(order, bucket_width)))
+    bucketed = rows.withColumn("_nb", bucket_of(order, bucket_width))
+    if materialize:
+        bucketed = cut_lineage(bucketed)
     local = bucketed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(key, "_nb").orderBy(order)).cast("long")
     )

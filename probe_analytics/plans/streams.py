@@ -17,11 +17,19 @@ from ..streaming import outages as live
 from .sql import RUNS_CTE, with_ctes
 
 
+# Upper bound on the input of one micro-batch (at least one file is always taken), so a
+# large backlog is processed in bounded batches and one target's share of a batch stays
+# bounded in the per-target state function.
+MAX_BYTES_PER_TRIGGER = 512 * 1024 * 1024
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, schema: str, max_files_per_trigger: int | None = None):
     """A stored table read as a stream; the glob matches the table whether a file or a folder."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
     return reader.parquet(table_path(base_dir, name)[:-1] + "[t]")
 
 
