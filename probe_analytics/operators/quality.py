@@ -26,7 +26,6 @@ def log_quality_profile(log_lines: DataFrame, chunk_width: int = DEFAULT_CHUNK_W
     Output: target, rows, lines, copies, null_lines, empty_lines, unstamped, bad_dates,
     long_lines, other_lines.
     """
-    stored = log_lines.groupBy("target").agg(F.count(F.lit(1)).alias("rows"))
     facts = log_lines.select(
         "target",
         "seq",
@@ -37,7 +36,10 @@ def log_quality_profile(log_lines: DataFrame, chunk_width: int = DEFAULT_CHUNK_W
         P.is_failure("line").alias("is_failure"),
         P.is_success("line").alias("is_success"),
     )
-    lines = chunked_distinct(facts, chunk_width)
+    # Stored rows and distinct lines are both counted after the one shuffle by (target, chunk).
+    placed = facts.withColumn("chunk", bucket_of("seq", chunk_width)).repartition("target", "chunk")
+    stored = placed.groupBy("target").agg(F.count(F.lit(1)).alias("rows"))
+    lines = placed.distinct()
     lost_or_ok = F.col("is_failure") | F.col("is_success")
     counted = lines.groupBy("target").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -178,8 +178,16 @@ FROM per_line l LEFT JOIN per_outage o USING (target)"""
 def compact_probe_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log without repeated deliveries, written as a table sorted for per-target scans."""
     log = probe_log(spark, base_dir)
-    compacted = log.select("target", "seq", "line").dropDuplicates(["target", "seq"])
-    return write_table(compacted.sortWithinPartitions("target", "seq"), "compact_probe_log")
+    # Range partitioning on (target, seq) gives files of contiguous line ranges (a busy
+    # target spans many files), satisfies the copy removal without a second shuffle, and
+    # lets Parquet statistics skip files and row groups of other targets.
+    compacted = (
+        log.select("target", "seq", "line")
+        .repartitionByRange("target", "seq")
+        .dropDuplicates(["target", "seq"])
+        .sortWithinPartitions("target", "seq")
+    )
+    return write_table(compacted, "compact_probe_log")
 
 
 COMPACT_LOG_SQL = "SELECT DISTINCT target, seq, line FROM probe_log"
