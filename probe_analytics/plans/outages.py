@@ -15,6 +15,7 @@ from ..operators import lines as lines_ops
 from ..operators import periods as period_ops
 from ..operators import reports as report_ops
 from ..operators import runs as run_ops
+from ..sources.sinks import cut_lineage, fresh_path, write_text_reports
 from ..sources.tables import probe_log
 from .sql import RUNS_CTE, TOTALS_CTE, PARSED_LINES_CTE, with_ctes
 
@@ -104,8 +105,10 @@ SELECT target, ok, lost, availability_pct, downtime_seconds, downtime FROM total
 
 
 def outage_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The outage list report of every target."""
-    return report_ops.outage_report(probe_log(spark, base_dir), min_fails=3)
+    """The outage list report of every target, also written as one text output per target."""
+    report = cut_lineage(report_ops.outage_report(probe_log(spark, base_dir), min_fails=3))
+    write_text_reports(report, "target", fresh_path(spark, "outage_report"))
+    return report
 
 
 OUTAGE_LINE_SQL = """coalesce(start_ts, 'None') || CASE WHEN end_ts IS NULL

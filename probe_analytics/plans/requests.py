@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import availability as avail
 from ..operators import requests as request_ops
 from ..operators import runs as run_ops
+from ..sources.sinks import cut_lineage, fresh_path, write_table, write_text_reports
 from ..sources.tables import probe_log, report_requests
 
 
@@ -36,8 +37,19 @@ def request_target_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serve_report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The report lines of every valid request, each with its own target and threshold."""
+    """The report lines of every valid request, each with its own target and threshold.
+
+    Requests are checked first (against the logged target names only); rejected requests
+    are recorded with their reason, and each served request's report is written as its own
+    text output.
+    """
     log = probe_log(spark, base_dir)
-    checked = request_ops.check_requests(report_requests(spark, base_dir), log)
+    folder = fresh_path(spark, "serve_report_requests")
+    checked = write_table(
+        request_ops.check_requests(report_requests(spark, base_dir), log), "checked", f"{folder}/checked"
+    )
+    checked.where(~checked["is_valid"]).write.parquet(f"{folder}/rejected")
     runs, counts = run_ops.runs_and_line_counts(log)
-    return request_ops.serve_requests(checked, runs, avail.counts_to_totals(counts))
+    served = cut_lineage(request_ops.serve_requests(checked, runs, avail.counts_to_totals(counts)))
+    write_text_reports(served, "request_id", f"{folder}/reports")
+    return served

@@ -47,3 +47,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def write_text_reports(report: DataFrame, key: str, folder: str) -> None:
+    """Write each report (rows of one `key`) as its own text output, lines in `line_no` order.
+
+    Every key gets a folder `<key>=<value>` of text files; range partitioning on
+    `(key, line_no)` keeps a long report in several consecutive part files (read in name
+    order they give the lines in order), so no single task has to hold a whole large report.
+    """
+    (
+        report.repartitionByRange(key, "line_no")
+        .sortWithinPartitions(key, "line_no")
+        .select(key, "text")
+        .write.mode("errorifexists")
+        .partitionBy(key)
+        .text(folder)
+    )
