@@ -117,3 +117,25 @@ def test_report_options_are_checked(spark):
         reports.coarse_report(log, 3, "week")
     with pytest.raises(ValueError):
         reports.outage_report(log, 0)
+
+
+def test_text_outputs_hold_each_report_in_order(spark, tmp_path):
+    import os
+
+    from probe_analytics.sources.sinks import write_text_reports
+
+    log = log_df(spark, log_rows("a", LOG + " F@12:00:00 F@12:00:01 F@12:00:02") + log_rows("b", "F F F S"))
+    report = reports.outage_report(log, 1)
+    folder = str(tmp_path / "reports")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        write_text_reports(report, "target", folder)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for target in ("a", "b"):
+        part_dir = os.path.join(folder, f"target={target}")
+        lines = []
+        for name in sorted(n for n in os.listdir(part_dir) if n.startswith("part-")):
+            with open(os.path.join(part_dir, name), encoding="utf-8") as f:
+                lines += f.read().splitlines()
+        assert lines == report_text(report, target)
