@@ -157,31 +157,37 @@ def incident_clusters(outages: DataFrame) -> DataFrame:
     """Connected groups of overlapping outages (touching counts), across all targets.
 
     Intervals on a line are connected exactly when they merge into one segment, so in start
-    order a new incident begins where a start lies beyond every earlier end. That is a
-    running maximum and a running count, computed per start-hour bucket and carried across
-    buckets with the same prefix scan as run detection.
+    order a new incident begins where a start lies beyond every earlier end. Outages that
+    start at the same stamp always share that point, so the scan runs over distinct start
+    stamps (at most one per second of the time span, each with the latest end among its
+    outages), in hour buckets carried across with the same prefix scan as run detection.
+    However many outages start together, no task holds more than one hour of start stamps.
     Output: target, run_id, incident_start, incident_end, incident_outages, incident_targets.
     """
     nodes = closed_intervals(outages).select("target", "run_id", "start_ts", "end_ts", "first_bucket")
-    order = Window.partitionBy("first_bucket").orderBy("start_ts", "target", "run_id")
+    starts = nodes.groupBy("start_ts", "first_bucket").agg(F.max("end_ts").alias("latest_end"))
+    order = Window.partitionBy("first_bucket").orderBy("start_ts")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    local = nodes.withColumn("_local_end", F.max("end_ts").over(before))
-    ends = local.groupBy(F.lit(0).alias("_all"), "first_bucket").agg(F.max("end_ts").alias("bucket_end"))
+    local = starts.withColumn("_local_end", F.max("latest_end").over(before))
+    ends = starts.groupBy(F.lit(0).alias("_all"), "first_bucket").agg(F.max("latest_end").alias("bucket_end"))
     carried = exclusive_prefix(ends, "_all", "first_bucket", maxes=["bucket_end"]).select(
         "first_bucket", "prev_bucket_end"
     )
-    flagged = local.join(carried, "first_bucket").withColumn(
-        "_reach", F.greatest("_local_end", "prev_bucket_end")
-    ).withColumn("_new", (F.col("_reach").isNull() | (F.col("start_ts") > F.col("_reach"))).cast("long"))
+    flagged = cut_lineage(
+        local.join(carried, "first_bucket")
+        .withColumn("_reach", F.greatest("_local_end", "prev_bucket_end"))
+        .withColumn("_new", (F.col("_reach").isNull() | (F.col("start_ts") > F.col("_reach"))).cast("long"))
+    )
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = flagged.withColumn("_local_new", F.sum("_new").over(upto))
     news = flagged.groupBy(F.lit(0).alias("_all"), "first_bucket").agg(F.sum("_new").alias("bucket_new"))
     carried_new = exclusive_prefix(news, "_all", "first_bucket", sums=["bucket_new"]).select(
         "first_bucket", "prev_bucket_new"
     )
-    labelled = counted.join(carried_new, "first_bucket").withColumn(
-        "incident", F.col("prev_bucket_new") + F.col("_local_new")
+    labels = counted.join(carried_new, "first_bucket").select(
+        "start_ts", (F.col("prev_bucket_new") + F.col("_local_new")).alias("incident")
     )
+    labelled = nodes.join(labels, "start_ts")
     incidents = labelled.groupBy("incident").agg(
         F.min("start_ts").alias("incident_start"),
         F.max("end_ts").alias("incident_end"),
