@@ -74,14 +74,15 @@ def stream_coarse_report_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_stamp_probe_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Continuous ingest of raw monitor output into the log; returns the lines it appended."""
+    """Continuous ingest of raw monitor output into the log; returns every line it stamped."""
     run = fresh_path(spark, "stream_stamp_probe_output")
     raw = stream_table(spark, base_dir, PROBE_OUTPUT, live.RAW_OUTPUT_SCHEMA)
     query = live.ingest_stream(
-        raw, [table_path(base_dir, PROBE_LOG)], f"{run}/log", f"{run}/echo", f"{run}/quarantine", f"{run}/checkpoint"
+        raw, [table_path(base_dir, PROBE_LOG)], f"{run}/log", f"{run}/echo", f"{run}/quarantine", f"{run}/checkpoint",
+        stamped_to=f"{run}/stamped",
     )
     query.awaitTermination()
-    return live.appended_lines(spark, f"{run}/log")
+    return live.stamped_lines(spark, f"{run}/stamped")
 
 
 def stream_refresh_outages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,12 +129,13 @@ def seed_state(log_lines: DataFrame) -> DataFrame:
 
 def ingest_stream(
     raw: DataFrame, log_paths: list, append_to: str, echo_to: str, quarantine_to: str, checkpoint: str,
-    available_now: bool = True,
+    available_now: bool = True, stamped_to: str | None = None,
 ):
     """Continuously stamp raw monitor output and append it to the log; returns the query.
 
     Each micro-batch is stamped, copies and already stored lines are dropped, and the new
-    lines are appended and echoed; replays of a batch append nothing twice.
+    lines are appended and echoed; replays of a batch append nothing twice. With
+    `stamped_to`, every stamped line of each batch is also kept there, appended or not.
     """
     spark = raw.sparkSession
     ensure_table(spark, f"{append_to.rstrip('/')}/batch=start", LOG_SCHEMA)
@@ -142,12 +143,14 @@ def ingest_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ingest_output(
+            stamped = ingest_output(
                 batch, log_paths, append_to,
                 echo_to=f"{echo_to}/batch_id={batch_id}",
                 quarantine_to=f"{quarantine_to}/batch_id={batch_id}",
                 mode="overwrite",
             )
+            if stamped_to:
+                stamped.write.mode("overwrite").parquet(f"{stamped_to}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -163,3 +166,9 @@ def stamped_stream(raw: DataFrame) -> DataFrame:
 
 def appended_lines(spark: SparkSession, append_to: str) -> DataFrame:
     return read_log(spark, [append_to])
+
+
+def stamped_lines(spark: SparkSession, stamped_to: str) -> DataFrame:
+    """Every line the ingest stream has stamped, each `(target, seq)` once."""
+    ensure_table(spark, f"{stamped_to.rstrip('/')}/batch_id=-1", LOG_SCHEMA)
+    return spark.read.parquet(stamped_to).select("target", "seq", "line").dropDuplicates(["target", "seq"])

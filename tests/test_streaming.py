@@ -94,3 +94,41 @@ def test_copies_and_late_lines_are_ignored(spark):
     events = run_in_steps(spark, rows + again, 2)
     expected = {tuple(r) for r in runs.detect_outages(spark.createDataFrame(rows, LOG_SCHEMA), 3).collect()}
     assert {tuple(r) for r in live.latest_outages(events).collect()} == expected
+
+
+def test_ingest_stream_survives_restart_without_duplicates(spark):
+    import datetime as dt
+
+    from probe_analytics.sources import ingest
+
+    work = tempfile.mkdtemp(prefix="ingest-stream-")
+    base = os.path.join(work, "log")
+    spark.createDataFrame([("t", 1, "[2026-04-15 09:59:59] existing")], LOG_SCHEMA).write.parquet(base)
+    at = dt.datetime(2026, 4, 15, 10, 0, 0)
+    parts = [
+        [("t", 2, at, "no answer yet\n"), ("t", 3, None, "x\n"), ("u", 1, at, "64 bytes from u\n")],
+        # made-up redelivery of a line from the first part, plus new lines
+        [("t", 2, at, "no answer yet\n"), ("t", 4, at, ""), ("u", 2, at, None)],
+    ]
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    paths = {name: os.path.join(work, name) for name in ("new", "echo", "quarantine", "checkpoint", "stamped")}
+    for i, rows in enumerate(parts):
+        staged = os.path.join(work, f"staged-{i}")
+        spark.createDataFrame(rows, live.RAW_OUTPUT_SCHEMA).coalesce(1).write.parquet(staged)
+        for name in os.listdir(staged):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(staged, name), os.path.join(source, f"{i}-{name}"))
+        raw = spark.readStream.schema(live.RAW_OUTPUT_SCHEMA).parquet(source)
+        live.ingest_stream(
+            raw, [base], paths["new"], paths["echo"], paths["quarantine"], paths["checkpoint"],
+            stamped_to=paths["stamped"],
+        ).awaitTermination()
+    log = sorted(tuple(r) for r in ingest.read_log(spark, [base, paths["new"]]).collect())
+    assert log == [
+        ("t", 1, "[2026-04-15 09:59:59] existing"),
+        ("t", 2, "[2026-04-15 10:00:00] no answer yet"),
+        ("t", 4, "[2026-04-15 10:00:00] "),
+        ("u", 1, "[2026-04-15 10:00:00] 64 bytes from u"),
+    ]
+    assert sorted(tuple(r) for r in live.stamped_lines(spark, paths["stamped"]).collect()) == log[1:]
