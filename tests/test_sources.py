@@ -96,3 +96,16 @@ def test_ingest_appends_once_echoes_and_quarantines(spark):
     assert echoed == log[1:]
     held = spark.read.parquet(paths["quarantine_to"])
     assert sorted(r.reason for r in held.collect()) == ["no_message", "no_message", "no_received_at", "no_received_at"]
+
+
+def test_ingest_of_nothing_stores_and_echoes_nothing(spark):
+    work = tempfile.mkdtemp(prefix="ingest-empty-")
+    base = os.path.join(work, "log")
+    spark.createDataFrame([("t", 1, "[2026-04-15 09:59:59] existing line")], ingest.LOG_SCHEMA).write.parquet(base)
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    stamped = ingest.ingest_output(
+        raw, [base], os.path.join(work, "new"), os.path.join(work, "echo"), os.path.join(work, "quarantine")
+    )
+    assert stamped.count() == 0
+    assert ingest.read_log(spark, [base, os.path.join(work, "new")]).count() == 1
+    assert spark.read.schema(ingest.LOG_SCHEMA).parquet(os.path.join(work, "echo")).count() == 0
