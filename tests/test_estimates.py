@@ -60,3 +60,17 @@ def test_sampled_availability_is_close_on_large_targets(spark, small_dir):
     assert sample and all(r.target in exact for r in sample)
     big = [r for r in sample if r.ok + r.lost >= 200]
     assert all(abs(r.availability_est - exact[r.target]) <= max(3 * r.margin_pct, 1.0) for r in big)
+
+
+def test_forecast_scores_every_hour_and_trains_on_the_past(spark, small_dir):
+    from probe_analytics.operators import forecast
+
+    log = probe_log(spark, small_dir)
+    features = forecast.hour_features(availability.hourly_probe_counts(log), runs.detect_outages(log))
+    scored = forecast.forecast_next_hour(features).collect()
+    assert len(scored) == features.count()
+    assert all(0.0 <= r.score <= 1.0 for r in scored)
+    assert all(r.label in (0.0, 1.0) for r in scored)
+    trained = [r.hour for r in scored if r.in_training]
+    held_out = [r.hour for r in scored if not r.in_training]
+    assert trained and (not held_out or max(trained) <= min(held_out))
