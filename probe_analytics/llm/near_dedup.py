@@ -8,10 +8,10 @@ Candidates share a band of their MinHash signatures. Their signatures are compar
 values at a time; a pair is dropped as soon as the posterior probability that its similarity
 reaches the threshold falls below `miss`. All others are verified on their full sets.
 
-Pairs within a large bucket are not all listed. Each round takes some leaders of every bucket,
-eight times as many as in the round before, and compares them with the members that are not
-yet in their component. Buckets that have become one component are done; every other pair is
-compared in the end, so no link between components is lost.
+Pairs within a large bucket are not all listed. First, every member is compared with the first
+of its bucket. Only buckets that then hold several components go on: those with common members
+form a family, whose sets are compared in blocks of bounded size, and only between components.
+So every link between components is found, and links are all that leaves a block.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 FACTORS = np.random.default_rng(8).integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURES = "doc_id bigint, n_shingles bigint, set_key binary, signature binary"
-LEADER_GROWTH = 8
+#: Shingles in one side of a block of a family.
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -83,20 +84,34 @@ def least_matches(threshold: float, miss: float, step: int = 32) -> dict[int, in
     return {n: next(m for m in range(n + 1) if reaches(m, n) >= miss) for n in range(step, HASHES + 1, step)}
 
 
+def plausible(a: np.ndarray, b: np.ndarray, limits: dict[int, int]) -> np.ndarray:
+    """Which rows of signatures (either side may be a single row) the posterior doesn't rule out."""
+    a, b = np.broadcast_arrays(a, b)
+    live, matches, done = np.arange(len(a)), np.zeros(len(a), int), 0
+    for n, least in limits.items():
+        matches = matches + (a[live, done:n] == b[live, done:n]).sum(1)
+        live, matches, done = live[matches >= least], matches[matches >= least], n
+    return live
+
+
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether 100 * intersection >= percent * union of two sorted sets."""
+    few, many = (a, b) if len(a) < len(b) else (b, a)
+    if 100 * len(few) < percent * len(many):
+        return False
+    common = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def survivors(pairs: DataFrame, threshold: float, miss: float) -> DataFrame:
     """The pairs (a, b, signature_a, signature_b) that the posterior doesn't rule out: a, b."""
     limits = least_matches(threshold, miss)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
-            live, matches, done = np.arange(len(a)), np.zeros(len(a), int), 0
-            for n, least in limits.items():
-                matches = matches + (a[live, done:n] == b[live, done:n]).sum(1)
-                live, matches, done = live[matches >= least], matches[matches >= least], n
-            yield batch.select(["a", "b"]).take(pa.array(live))
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
+                yield batch.select(["a", "b"]).take(pa.array(plausible(a, b, limits)))
 
     return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(run, "a bigint, b bigint")
 
@@ -118,12 +133,8 @@ def verified(pairs: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                few, many = (a, b) if len(a) < len(b) else (b, a)
-                common = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            pairs = zip(batch.column("set_a"), batch.column("set_b"))
+            keep = [similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), percent) for pair in pairs]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_())).rename_columns(["node", "to"])
 
     return pairs.select("a", "b", "set_a", "set_b").mapInArrow(run, "node bigint, to bigint")
@@ -139,7 +150,38 @@ def _links(pairs: DataFrame, signs: DataFrame, sets: DataFrame, percent: int, mi
     return verified(left, percent)
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-6) -> DataFrame:
+def _family_links(members: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (node, to) between the parts of each family: members has family, id, part, signature, shingles."""
+    limits = least_matches(percent / 100, miss)
+    size = F.sum(F.octet_length("shingles") / 8)
+    cuts = members.groupBy("family").agg(F.ceil(size / BLOCK_SHINGLES).cast("int").alias("cuts"))
+    cut = members.join(cuts, "family").withColumn("cut", F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int"))
+    # a block has two cuts of a family; each cut meets every other, and itself
+    blocks = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+    blocks = blocks.withColumns({"low": F.least("cut", "other"), "high": F.greatest("cut", "other")})
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, parts, cuts = (table[c].to_numpy() for c in ("id", "part", "cut"))
+        signs = np.frombuffer(b"".join(table["signature"].to_pylist()), "<u4").reshape(-1, HASHES)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        across = table["low"][0] != table["high"][0]
+        names, parts, sizes = np.unique(parts, return_inverse=True, return_counts=True)
+        largest = sizes.argmax()
+        found = []
+        for i in np.flatnonzero(parts != largest):
+            # pairs outside the largest part are met from both sides; one is enough
+            others = np.flatnonzero((parts != parts[i]) & ((parts == largest) | (ids > ids[i])) & ((cuts != cuts[i]) | (not across)))
+            met = set()
+            for j in others[plausible(signs[others], signs[i : i + 1], limits)]:
+                if parts[j] not in met and similar(sets[i], sets[j], percent):
+                    met.add(parts[j])
+                    found.append((ids[i], ids[j]))
+        return pa.table(np.array(found, np.int64).reshape(-1, 2).T.tolist(), pa.schema([("node", pa.int64()), ("to", pa.int64())]))
+
+    return blocks.select("family", "low", "high", "cut", "id", "part", "signature", "shingles").groupBy("family", "low", "high").applyInArrow(compare, "node bigint, to bigint")
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> DataFrame:
     """Columns doc_id, n_shingles, component_id (the smallest doc_id reachable by links), kept.
 
     Two documents are linked if 100 * intersection >= `percent` * union of their shingle sets.
@@ -164,24 +206,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-6) -> D
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(met, "id", "left_semi")
     sets = write_table(full_sets(texts).where("octet_length(shingles) > 0"), "near_dedup_sets")
 
-    place = F.expr("pmod(xxhash64(id), 1048576) / 1048576 * members")  # a member is a leader once its place is reached
-    pairs = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-    parts, before, compared = None, 0, 2
-    while True:
-        links = _links(pairs.distinct(), signs, sets, percent, miss)
-        if parts is not None:
-            links = links.unionByName(parts.withColumnRenamed("component", "to"))
-        parts = connected_components(links)
-        placed = buckets.join(parts.withColumnRenamed("node", "id"), "id", "left").select("band", "members", "id", place.alias("place"), F.coalesce("component", "id").alias("part"))
-        mixed = placed.where(F.col("members") > compared).groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        open_buckets = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi").where(F.col("place") >= before))
-        if open_buckets.isEmpty():
-            break
-        compared = LEADER_GROWTH * max(before, 1)
-        leaders = open_buckets.where(F.col("place") < compared).select("band", F.col("id").alias("x"), F.col("part").alias("part_x"))
-        met = leaders.join(open_buckets, "band").where("part <> part_x")
-        pairs = met.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-        before = compared
+    pairs = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    parts = connected_components(_links(pairs, signs, sets, percent, miss))
+    part = F.coalesce("component", "id").alias("part")
+    placed = buckets.where("members > 2").join(parts.withColumnRenamed("node", "id"), "id", "left").select("band", "leader", "id", part)
+    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    open_buckets = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi").select("leader", "id", "part").distinct())
+    if not open_buckets.isEmpty():
+        families = connected_components(open_buckets.select(F.col("leader").alias("to"), F.col("id").alias("node")))
+        members = open_buckets.select("id", "part").distinct().join(families.withColumnRenamed("node", "id"), "id", "left")
+        members = members.select("id", "part", F.coalesce("component", "id").alias("family")).join(signs, "id").join(sets, "id")
+        more = _family_links(members, percent, miss)
+        parts = connected_components(parts.select("node", F.col("component").alias("to")).unionByName(more))
 
     found = classes.join(parts.withColumnRenamed("node", "id"), "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
