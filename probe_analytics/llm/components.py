@@ -19,7 +19,13 @@ def _hang(links: DataFrame, larger: bool) -> DataFrame:
         links = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
     least = links.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
     hung = (links.where("to > node") if larger else links).join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-    return hung.unionByName(least.withColumnRenamed("least", "to")).where("node <> to").distinct()
+    return hung.unionByName(least.withColumnRenamed("least", "to")).where("node <> to")
+
+
+def _finished(links: DataFrame) -> bool:
+    """Whether each node hangs on one other node that hangs on none."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("hangs")), F.struct(F.col("to").alias("id"), F.lit(0).alias("hangs")))).alias("end"))
+    return ends.groupBy("end.id").agg(F.sum("end.hangs").alias("up"), F.count("*").alias("all")).where("up > 1 OR up = 1 AND all > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,11 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.where("node <> to").select(F.greatest("node", "to").alias("node"), F.least("node", "to").alias("to")).distinct()
     links = cut_lineage(links)
-    state = None
-    while True:
-        # a pass changes nothing once each node hangs on the smallest of its component
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return links.select("node", F.col("to").alias("component"))
-        state = now
-        links = cut_lineage(_hang(_hang(links, True), False))
+    while not _finished(links):
+        links = cut_lineage(_hang(_hang(links, True), False).distinct())
+    return links.select("node", F.col("to").alias("component"))
