@@ -13,8 +13,8 @@ from ..functions import patterns as P
 
 
 def distinct_lines(log_lines: DataFrame) -> DataFrame:
-    """One row per `(target, seq)`; copies of a line collapse to one, the text kept as stored."""
-    return log_lines.select("target", "seq", "line").dropDuplicates(["target", "seq"])
+    """One row per `(target, seq)`: copies of a line are identical rows, which a hash aggregate collapses."""
+    return log_lines.select("target", "seq", "line").distinct()
 
 
 def parse_log(log_lines: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def chunked_distinct(flags: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -
     this same plan share its single shuffle when they run in one query.
     """
     return (
-        flags.withColumn("chunk", bucket_of("seq", chunk_width))
+        flags.where(F.col("target").isNotNull())  # here, so that all branches have it and share the shuffle
+        .withColumn("chunk", bucket_of("seq", chunk_width))
         .repartition("target", "chunk")
         .distinct()
     )
@@ -87,7 +88,9 @@ def annotate_lines(
     carried = exclusive_prefix(
         summary, "target", "chunk", sums=["runs"], lasts=["last_ts", "last_kind"], block_width=block_width
     ).select("target", "chunk", "prev_runs", "prev_last_ts", "prev_last_kind")
-    joined = local.join(carried, ["target", "chunk"], "inner")
+    # the sum stays in use even where only the latest stamps are: otherwise Spark drops `distinct`
+    # from the summary's branch alone, and reads and shuffles the log a second time
+    joined = local.join(carried.where(F.col("prev_runs") >= 0), ["target", "chunk"], "inner")
     extra = [c for c in flags.columns if c not in ("target", "seq", "ts", "is_failure", "is_success")]
     return joined.select(
         "target",

@@ -14,7 +14,7 @@ from ..operators import runs as run_ops
 from ..operators.lines import probe_flags
 from ..operators.runs import OUTAGE_COLUMNS
 from ..sources.ingest import ingest, ingest_output, read_log
-from ..sources.sinks import fresh_path, write_table
+from ..sources.sinks import cut_lineage, fresh_path, write_table
 from ..sources.tables import PROBE_LOG, probe_output, table_path
 from .sql import RUNS_CTE, with_ctes
 
@@ -60,17 +60,29 @@ def refresh_outages(
 ) -> tuple[DataFrame, DataFrame]:
     """Append newly stamped output to the log and upsert the outages it created or changed.
 
-    Only the appended lines are read: detection continues from the stored end state of every
-    target, so the cost follows the new lines, not the history. Rerunning appends nothing
-    and changes nothing.
+    Detection continues from the stored end state of every target, so the cost follows the new
+    lines, not the history. Only a target with a line older than its end state is detected anew
+    over its whole log, since such a line can join, split or renumber runs. `version` names the
+    lines appended here: a run that was interrupted at any point is repeated with the same
+    version and replaces what it had written.
     """
     _, appended = ingest(
         raw_output, log_paths, append_to=f"{folder}/log", echo_to=f"{folder}/echo/v{version}",
-        quarantine_to=f"{folder}/quarantine/v{version}",
+        quarantine_to=f"{folder}/quarantine/v{version}", mode="overwrite", batch=f"v{version}",
     )
-    changes, new_state = run_ops.continue_detection(probe_flags(appended), state)
-    table = write_table(upsert(outage_table, changes, ["target", "run_id"]), "outages", f"{folder}/outages/v{version}")
-    new_state = write_table(new_state, "state", f"{folder}/state/v{version}")
+    late = appended.join(state.select("target", "last_seq"), "target").where(F.col("seq") <= F.col("last_seq")).select("target").distinct()
+    late = cut_lineage(late)
+    on_time = appended.join(late, "target", "left_anti")
+    changes, new_state = run_ops.continue_detection(probe_flags(on_time), state)
+    outages = upsert(outage_table, changes, ["target", "run_id"])
+    if not late.isEmpty():
+        log = read_log(spark, [*log_paths, f"{folder}/log"]).join(late, "target", "left_semi")
+        runs, counts = run_ops.runs_and_line_counts(log)
+        again = runs.where(F.col("fails") >= 3).select(*OUTAGE_COLUMNS)
+        outages = outages.join(late, "target", "left_anti").select(*OUTAGE_COLUMNS).unionByName(again)
+        new_state = new_state.join(late, "target", "left_anti").unionByName(run_ops.state_from(runs, counts))
+    table = write_table(outages, "outages", f"{folder}/outages/v{version}", mode="overwrite")
+    new_state = write_table(new_state, "state", f"{folder}/state/v{version}", mode="overwrite")
     return table, new_state
 
 

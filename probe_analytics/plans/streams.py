@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.runs import detect_outages
 from ..sources.ingest import LOG_SCHEMA
-from ..sources.sinks import fresh_path
+from ..sources.sinks import fresh_path, write_table
 from ..sources.tables import PROBE_LOG, PROBE_OUTPUT, probe_log, table_path
 from ..streaming import outages as live
 from .sql import RUNS_CTE, with_ctes
@@ -41,6 +41,13 @@ def _events(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return live.read_events(spark, f"{run}/events")
 
 
+def _flags(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    run = fresh_path(spark, name)
+    lines = stream_table(spark, base_dir, PROBE_LOG, LOG_SCHEMA)
+    live.keep_flags(lines, f"{run}/flags", f"{run}/checkpoint").awaitTermination()
+    return live.stored_flags(spark, f"{run}/flags")
+
+
 def stream_outages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outages detected incrementally from the log read as a stream."""
     return live.latest_outages(_events(spark, base_dir, "stream_outages"))
@@ -58,7 +65,7 @@ def stream_open_outages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_availability_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running received and lost counts per target from the streaming log."""
-    return live.running_totals(_events(spark, base_dir, "stream_availability_totals"))
+    return live.totals_so_far(_flags(spark, base_dir, "stream_availability_totals"))
 
 
 def stream_hourly_periods(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +77,7 @@ def stream_hourly_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_coarse_report_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly summary report produced from the streaming log."""
-    return live.live_hourly_report(_events(spark, base_dir, "stream_coarse_report_hour"))
+    return live.hourly_report_so_far(_flags(spark, base_dir, "stream_coarse_report_hour"))
 
 
 def stream_stamp_probe_output(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +96,8 @@ def stream_refresh_outages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live outage detection from raw monitor output, continuing each target from its logged history."""
     run = fresh_path(spark, "stream_refresh_outages")
     log = probe_log(spark, base_dir)
-    seed = live.seed_state(log)
+    # a table, or every micro-batch would detect over the whole history again
+    seed = write_table(live.seed_state(log), "seed", f"{run}/seed")
     raw = stream_table(spark, base_dir, PROBE_OUTPUT, live.RAW_OUTPUT_SCHEMA)
     events = live.outage_events(live.stamped_stream(raw), seed=seed)
     live.run_events(events, f"{run}/events", f"{run}/checkpoint").awaitTermination()

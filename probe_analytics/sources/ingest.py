@@ -55,19 +55,26 @@ def read_log(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def append_new_lines(lines: DataFrame, log_paths: Sequence[str], append_to: str) -> DataFrame:
+def append_new_lines(lines: DataFrame, log_paths: Sequence[str], append_to: str, batch: str | None = None) -> DataFrame:
     """Append the lines whose `(target, seq)` is not yet in the log; return the appended batch.
 
     The log is every location in `log_paths` plus `append_to`; new lines are written once, as
-    a new batch folder under `append_to`, and the batch is returned as read back.
+    a new batch folder under `append_to`, and the batch is returned as read back. A batch with a
+    name can be replayed after a failure: it replaces what its first attempt appended, and what
+    that was doesn't count as stored.
     """
     spark = lines.sparkSession
     ensure_table(spark, f"{append_to.rstrip('/')}/batch=start")
-    stored = read_log(spark, [*log_paths, append_to]).select("target", "seq")
+    name = batch or uuid.uuid4().hex
+    appended = spark.read.schema(LOG_SCHEMA + ", batch string").parquet(append_to).where(F.col("batch") != name)
+    stored = appended.select(*LOG_COLUMNS)
+    if log_paths:
+        stored = stored.unionByName(read_log(spark, log_paths))
+    stored = stored.select("target", "seq")
     fresh = lines.select(*LOG_COLUMNS).dropDuplicates(["target", "seq"]).join(stored, ["target", "seq"], "left_anti")
-    batch = f"{append_to.rstrip('/')}/batch={uuid.uuid4().hex}"
-    fresh.write.mode("errorifexists").parquet(batch)
-    return spark.read.schema(LOG_SCHEMA).parquet(batch)
+    path = f"{append_to.rstrip('/')}/batch={name}"
+    fresh.write.mode("overwrite" if batch else "errorifexists").parquet(path)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def ingest_output(
@@ -77,14 +84,15 @@ def ingest_output(
     echo_to: str,
     quarantine_to: str,
     mode: str = "append",
+    batch: str | None = None,
 ) -> DataFrame:
     """Stamp raw output, append new lines to the log, echo them, quarantine unusable rows.
 
     The echo receives exactly the lines appended by this run. `mode` is the write mode of
     the echo and quarantine outputs ("overwrite" for per-batch folders that a replay
-    rewrites). Returns the stamped lines, one per distinct `(target, seq)`.
+    rewrites, with the batch's name in `batch`). Returns the stamped lines, one per distinct `(target, seq)`.
     """
-    return ingest(raw, log_paths, append_to, echo_to, quarantine_to, mode)[0]
+    return ingest(raw, log_paths, append_to, echo_to, quarantine_to, mode, batch)[0]
 
 
 def ingest(
@@ -94,10 +102,11 @@ def ingest(
     echo_to: str,
     quarantine_to: str,
     mode: str = "append",
+    batch: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """As `ingest_output`, returning (stamped lines, the batch of lines appended by this run)."""
     stamped = stamp_lines(raw).dropDuplicates(["target", "seq"])
     quarantined(raw).write.mode(mode).parquet(quarantine_to)
-    appended = append_new_lines(stamped, log_paths, append_to)
+    appended = append_new_lines(stamped, log_paths, append_to, batch)
     appended.write.mode(mode).parquet(echo_to)
     return stamped, appended

@@ -25,11 +25,11 @@ def fresh_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or shared_dir(spark)).rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: list | None = None) -> DataFrame:
+def write_table(df: DataFrame, name: str, path: str | None = None, partition_by: list | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write `df` as a Parquet table and return the table as read back."""
     spark = df.sparkSession
     target = path or fresh_path(spark, name)
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)

@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..operators.availability import availability_pct
+from ..operators.availability import availability_pct, totals_from_flags
 from ..functions.text import duration_text
 from ..operators.lines import probe_flags
 from ..operators.periods import outages_by_period
 from ..operators.reports import summary_lines
-from ..operators.runs import DEFAULT_MIN_FAILS, OUTAGE_COLUMNS, annotate_lines, check_min_fails
+from ..operators.runs import DEFAULT_CHUNK_WIDTH, DEFAULT_MIN_FAILS, OUTAGE_COLUMNS, annotate_lines, check_min_fails, chunked_distinct
 from ..operators.runs import failure_runs_from_lines, last_in_order
 from ..sources.ingest import LOG_SCHEMA, ensure_table, ingest_output, read_log, stamp_lines
 from .detector import EVENT_SCHEMA, SEED_COLUMNS, STATE_SCHEMA, detector
 
 EVENTS_READ_SCHEMA = EVENT_SCHEMA + ", batch_id long"
+FLAG_SCHEMA = "target string, seq bigint, ts string, is_failure boolean, is_success boolean"
 RAW_OUTPUT_SCHEMA = "target string, seq bigint, received_at timestamp_ntz, message string"
 
 
@@ -102,9 +103,36 @@ def live_hourly_periods(events: DataFrame) -> DataFrame:
     return outages_by_period(latest_outages(events), "hour")
 
 
-def live_hourly_report(events: DataFrame) -> DataFrame:
-    """The hourly summary report from the stream's current outages and totals."""
-    return summary_lines(live_hourly_periods(events), running_totals(events))
+def keep_flags(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Store the stamp and flags of each micro-batch's lines under `sink`; returns the query.
+
+    Views over all stored flags don't depend on how lines are dealt out over batches, in which
+    order they come, or how often.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    writer = probe_flags(lines).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def stored_flags(spark: SparkSession, sink: str) -> DataFrame:
+    """Flags of all lines so far (target, seq, ts, is_failure, is_success), copies included."""
+    ensure_table(spark, f"{sink}/batch_id=-1", FLAG_SCHEMA)
+    return spark.read.schema(FLAG_SCHEMA).parquet(sink).drop("batch_id")
+
+
+def totals_so_far(flags: DataFrame) -> DataFrame:
+    """Received and lost line counts per target, with availability and downtime; each line counts once."""
+    return totals_from_flags(chunked_distinct(flags, DEFAULT_CHUNK_WIDTH))
+
+
+def hourly_report_so_far(flags: DataFrame) -> DataFrame:
+    """The hourly summary report of all lines so far."""
+    runs = failure_runs_from_lines(annotate_lines(flags)).where(F.col("fails") >= DEFAULT_MIN_FAILS)
+    return summary_lines(outages_by_period(runs.select(*OUTAGE_COLUMNS), "hour"), totals_so_far(flags))
 
 
 def seed_state(log_lines: DataFrame) -> DataFrame:
@@ -148,6 +176,7 @@ def ingest_stream(
                 echo_to=f"{echo_to}/batch_id={batch_id}",
                 quarantine_to=f"{quarantine_to}/batch_id={batch_id}",
                 mode="overwrite",
+                batch=f"stream-{batch_id}",
             )
             if stamped_to:
                 stamped.write.mode("overwrite").parquet(f"{stamped_to}/batch_id={batch_id}")

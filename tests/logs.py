@@ -2,7 +2,7 @@
 
 A token is one line: `S` a reply, `F` no answer, `H` host unreachable, `U` network
 unreachable, `N` the ping banner, `B` a reply that also reports host unreachable. `F@10:00:02`
-adds the stamp `[2026-04-15 10:00:02] `; a token without `@` has no stamp.
+adds the stamp `[2031-09-03 10:00:02] `; a token without `@` has no stamp.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ MESSAGES = {
     "N": "PING 8.8.8.8 (8.8.8.8) 56(84) bytes of data.",
     "B": "92 bytes from 10.0.0.1: Destination Host Unreachable",
 }
-DAY = "2026-04-15"
+DAY = "2031-09-03"
 
 
 def line_of(token: str) -> str:

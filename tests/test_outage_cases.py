@@ -14,18 +14,21 @@ from probe_analytics.operators import availability, periods, runs
 
 CASES = [
     # (log, min_fails, outages as (start clock, end clock, fails), ok, lost)
-    ("S@10:00:01 F@10:00:02 F@10:00:03 S@10:00:04", 3, [], 2, 2),
-    ("S@10:00:01 F@10:00:02 F@10:00:03 F@10:00:04 S@10:00:05", 3, [("10:00:02", "10:00:05", 3)], 2, 3),
-    ("S@10:00:01 F@10:00:02 F@10:00:03 F@10:00:04 F@10:00:05 S@10:00:06", 3, [("10:00:02", "10:00:06", 4)], 2, 4),
-    ("S@10:00:01 F@10:00:02 F@10:00:03 F@10:00:04", 3, [("10:00:02", None, 3)], 1, 3),
+    # a router restarts: first the network, then the host is gone
     (
-        "S@10:00:01 F@10:00:02 F@10:00:03 F@10:00:04 S@10:00:05 S@10:01:01 U@10:01:02 U@10:01:03 U@10:01:04 "
-        "U@10:01:05 S@10:01:06",
-        3, [("10:00:02", "10:00:05", 3), ("10:01:02", "10:01:06", 4)], 4, 7,
+        "N@18:59:58 S@18:59:59 U@19:00:00 U@19:00:01 H@19:00:09 F@19:00:11 F@19:00:12 S@19:03:40 S@19:03:41",
+        4, [("19:00:00", "19:03:40", 5)], 3, 5,
+    ),
+    # a flapping link, of which only the middle loss is long enough
+    ("F@07:15:30 S@07:15:31 F@07:15:32 F@07:15:33 S@07:15:34 F@07:15:35", 2, [("07:15:32", "07:15:34", 2)], 2, 4),
+    ("H@22:10:07 S@22:10:08 F@22:10:20", 1, [("22:10:07", "22:10:08", 1), ("22:10:20", None, 1)], 1, 2),
+    ("N@05:00:00 S@05:00:01 N@05:30:00 S@05:30:02", 1, [], 2, 0),
+    ("U@13:00:00 U@13:00:01", 5, [], 0, 2),
+    # the monitor restarts within the second outage
+    (
+        "S@08:00:00 H@08:01:00 H@08:01:01 S@08:02:00 S@08:02:01 F@09:10:00 N@09:12:00 F@09:12:05 H@09:12:06 S@09:12:07",
+        2, [("08:01:00", "08:02:00", 2), ("09:10:00", "09:12:07", 3)], 4, 5,
     ),
-    ("S@10:00:01 F@10:00:02 H@10:00:03 U@10:00:04 S@10:00:05", 3, [("10:00:02", "10:00:05", 3)], 2, 3),
-    ("S@10:00:01 F@10:00:02 S@10:00:03", 1, [("10:00:02", "10:00:03", 1)], 2, 1),
-    ("S@10:00:01", 3, [], 1, 0),
     ("F@10:00:01 F@10:00:02 N@18:00:00 F@18:00:01 S@18:00:02", 3, [("10:00:01", "18:00:02", 3)], 1, 3),
     ("N@10:00:00 F F F N@10:00:09 S", 3, [("10:00:00", "10:00:09", 3)], 1, 3),
     ("F F@10:00:02 F@10:00:03 S@10:00:04", 3, [(None, "10:00:04", 3)], 1, 3),
@@ -82,12 +85,12 @@ def test_run_ids_count_recoveries_before(spark):
 
 def test_fill_timestamps_carries_any_stamp(spark):
     rows = [("a", 1, "64 bytes from x"), ("a", 2, "[2026-13-45 25:61:61] junk"), ("a", 3, "no answer yet"),
-            ("a", 4, None), ("b", 1, "[2026-04-15 10:00:00] PING x"), ("b", 2, "")]
+            ("a", 4, None), ("b", 1, "[2031-09-03 10:00:00] PING x"), ("b", 2, "")]
     got = {(r.target, r.seq, r.effective_ts, r.status) for r in runs.fill_timestamps(log_df(spark, rows)).collect()}
     assert got == {
         ("a", 1, None, "success"), ("a", 2, "2026-13-45 25:61:61", "other"),
         ("a", 3, "2026-13-45 25:61:61", "failure"), ("a", 4, "2026-13-45 25:61:61", "other"),
-        ("b", 1, "2026-04-15 10:00:00", "other"), ("b", 2, "2026-04-15 10:00:00", "other"),
+        ("b", 1, "2031-09-03 10:00:00", "other"), ("b", 2, "2031-09-03 10:00:00", "other"),
     }
 
 
@@ -108,16 +111,17 @@ def outage_rows(spark, items):
 @pytest.mark.parametrize(
     "items, granularity, expected",
     [
-        ([("2026-04-15 10:00:02", 3), ("2026-04-15 10:05:00", 5)], "hour", [("2026-04-15 10", 2, 8)]),
-        ([("2026-04-15 10:00:02", 3), ("2026-04-15 23:00:00", 7)], "day", [("2026-04-15", 2, 10)]),
-        ([("2026-04-14 23:00:00", 4), ("2026-04-15 01:00:00", 3)], "day", [("2026-04-14", 1, 4), ("2026-04-15", 1, 3)]),
-        ([(None, 3)], "hour", [("unknown", 1, 3)]),
         (
-            [("2026-04-15 08:00:00", 3), ("2026-04-15 09:00:00", 5), ("2026-04-15 08:30:00", 4)], "hour",
-            [("2026-04-15 08", 2, 7), ("2026-04-15 09", 1, 5)],
+            [("2031-09-03 06:59:59", 2), ("2031-09-03 07:00:00", 1), ("2031-09-03 06:00:00", 11)], "hour",
+            [("2031-09-03 06", 2, 13), ("2031-09-03 07", 1, 1)],
+        ),
+        (
+            [("2031-08-31 23:59:59", 6), ("2031-09-03 00:00:00", 1), ("2031-08-31 12:00:00", 2)], "day",
+            [("2031-08-31", 2, 8), ("2031-09-03", 1, 1)],
         ),
-        ([("2026-04-15 11:00:00", 1), ("2026-04-15 10:00:05", 2)], "hour", [("2026-04-15 11", 1, 1), ("2026-04-15 10", 1, 2)]),
-        ([], "hour", []),
+        ([(None, 9), ("2031-09-03 14:20:00", 4), (None, 1)], "hour", [("unknown", 2, 10), ("2031-09-03 14", 1, 4)]),
+        ([("2031-09-03 11:00:00", 1), ("2031-09-03 10:00:05", 2)], "hour", [("2031-09-03 11", 1, 1), ("2031-09-03 10", 1, 2)]),
+        ([], "day", []),
     ],
 )
 def test_buckets_in_first_seen_order(spark, items, granularity, expected):
@@ -128,11 +132,11 @@ def test_buckets_in_first_seen_order(spark, items, granularity, expected):
 
 def test_bad_granularity_is_rejected_before_running(spark):
     with pytest.raises(ValueError, match="granularity"):
-        periods.outages_by_period(outage_rows(spark, [("2026-04-15 10:00:00", 3)]), "minute")
+        periods.outages_by_period(outage_rows(spark, [("2031-09-03 10:00:00", 3)]), "minute")
 
 
 def test_hourly_availability_floor(spark):
-    buckets = periods.outages_by_period(outage_rows(spark, [("2026-04-15 10:00:00", 4000)]), "hour")
+    buckets = periods.outages_by_period(outage_rows(spark, [("2031-09-03 10:00:00", 4000)]), "hour")
     assert buckets.select("availability_pct").first()[0] == 0.0
     unknown = periods.outages_by_period(outage_rows(spark, [(None, 5)]), "hour")
     assert unknown.select("availability_pct").first()[0] is None

@@ -51,10 +51,10 @@ RAW_SCHEMA = "target string, seq bigint, received_at timestamp_ntz, message stri
 
 
 def raw_rows():
-    at = dt.datetime(2026, 4, 15, 10, 0, 2, 999999)
+    at = dt.datetime(2031, 9, 3, 10, 0, 2, 999999)
     return [
         ("t", 1, at, "no answer yet for icmp_seq=2\n"),
-        ("t", 2, dt.datetime(2026, 4, 15, 10, 0, 0), ""),
+        ("t", 2, dt.datetime(2031, 9, 3, 10, 0, 0), ""),
         ("t", 3, at, "reply\r\n"),
         ("t", 4, at, "  spaced  \n\n"),
         ("t", 5, None, "lost clock\n"),
@@ -72,10 +72,10 @@ def test_stamping_rules(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [
-        ("t", 1, "[2026-04-15 10:00:02] no answer yet for icmp_seq=2"),
-        ("t", 2, "[2026-04-15 10:00:00] "),
-        ("t", 3, "[2026-04-15 10:00:02] reply\r"),
-        ("t", 4, "[2026-04-15 10:00:02]   spaced  \n"),
+        ("t", 1, "[2031-09-03 10:00:02] no answer yet for icmp_seq=2"),
+        ("t", 2, "[2031-09-03 10:00:00] "),
+        ("t", 3, "[2031-09-03 10:00:02] reply\r"),
+        ("t", 4, "[2031-09-03 10:00:02]   spaced  \n"),
         ("u", 1, "[2026-03-08 02:30:00] Netz nicht erreichbar"),
     ]
 
@@ -83,25 +83,25 @@ def test_stamping_rules(spark):
 def test_ingest_appends_once_echoes_and_quarantines(spark):
     work = tempfile.mkdtemp(prefix="ingest-")
     base = os.path.join(work, "log")
-    spark.createDataFrame([("t", 1, "[2026-04-15 09:59:59] existing line")], ingest.LOG_SCHEMA).write.parquet(base)
+    spark.createDataFrame([("t", 1, "[2031-09-03 09:59:59] existing line")], ingest.LOG_SCHEMA).write.parquet(base)
     raw = spark.createDataFrame(raw_rows(), RAW_SCHEMA)
     paths = dict(append_to=os.path.join(work, "new"), echo_to=os.path.join(work, "echo"),
-                 quarantine_to=os.path.join(work, "quarantine"))
+                 quarantine_to=os.path.join(work, "quarantine"), mode="overwrite", batch="first")
     ingest.ingest_output(raw, [base], **paths)
     ingest.ingest_output(raw, [base], **paths)
     log = sorted(tuple(r) for r in ingest.read_log(spark, [base, paths["append_to"]]).collect())
     assert [r[:2] for r in log] == [("t", 1), ("t", 2), ("t", 3), ("t", 4), ("u", 1)]
-    assert log[0][2] == "[2026-04-15 09:59:59] existing line"
+    assert log[0][2] == "[2031-09-03 09:59:59] existing line"
     echoed = sorted(tuple(r) for r in spark.read.parquet(paths["echo_to"]).collect())
     assert echoed == log[1:]
     held = spark.read.parquet(paths["quarantine_to"])
-    assert sorted(r.reason for r in held.collect()) == ["no_message", "no_message", "no_received_at", "no_received_at"]
+    assert sorted(r.reason for r in held.collect()) == ["no_message", "no_received_at"]
 
 
 def test_ingest_of_nothing_stores_and_echoes_nothing(spark):
     work = tempfile.mkdtemp(prefix="ingest-empty-")
     base = os.path.join(work, "log")
-    spark.createDataFrame([("t", 1, "[2026-04-15 09:59:59] existing line")], ingest.LOG_SCHEMA).write.parquet(base)
+    spark.createDataFrame([("t", 1, "[2031-09-03 09:59:59] existing line")], ingest.LOG_SCHEMA).write.parquet(base)
     raw = spark.createDataFrame([], RAW_SCHEMA)
     stamped = ingest.ingest_output(
         raw, [base], os.path.join(work, "new"), os.path.join(work, "echo"), os.path.join(work, "quarantine")

@@ -84,7 +84,7 @@ def test_alerts_once_per_outage_at_third_failure(spark):
 def test_down_now_view(spark):
     events = run_in_steps(spark, all_rows(), 3)
     got = {(r.target, r.run_id, r.fails, r.last_ts) for r in live.down_now(events).collect()}
-    assert got == {("a", 2, 5, "2026-04-15 10:00:09")}
+    assert got == {("a", 2, 5, "2031-09-03 10:00:09")}
 
 
 def test_copies_and_late_lines_are_ignored(spark):
@@ -103,8 +103,8 @@ def test_ingest_stream_survives_restart_without_duplicates(spark):
 
     work = tempfile.mkdtemp(prefix="ingest-stream-")
     base = os.path.join(work, "log")
-    spark.createDataFrame([("t", 1, "[2026-04-15 09:59:59] existing")], LOG_SCHEMA).write.parquet(base)
-    at = dt.datetime(2026, 4, 15, 10, 0, 0)
+    spark.createDataFrame([("t", 1, "[2031-09-03 09:59:59] existing")], LOG_SCHEMA).write.parquet(base)
+    at = dt.datetime(2031, 9, 3, 10, 0, 0)
     parts = [
         [("t", 2, at, "no answer yet\n"), ("t", 3, None, "x\n"), ("u", 1, at, "64 bytes from u\n")],
         # made-up redelivery of a line from the first part, plus new lines
@@ -126,9 +126,9 @@ def test_ingest_stream_survives_restart_without_duplicates(spark):
         ).awaitTermination()
     log = sorted(tuple(r) for r in ingest.read_log(spark, [base, paths["new"]]).collect())
     assert log == [
-        ("t", 1, "[2026-04-15 09:59:59] existing"),
-        ("t", 2, "[2026-04-15 10:00:00] no answer yet"),
-        ("t", 4, "[2026-04-15 10:00:00] "),
-        ("u", 1, "[2026-04-15 10:00:00] 64 bytes from u"),
+        ("t", 1, "[2031-09-03 09:59:59] existing"),
+        ("t", 2, "[2031-09-03 10:00:00] no answer yet"),
+        ("t", 4, "[2031-09-03 10:00:00] "),
+        ("u", 1, "[2031-09-03 10:00:00] 64 bytes from u"),
     ]
     assert sorted(tuple(r) for r in live.stamped_lines(spark, paths["stamped"]).collect()) == log[1:]
