@@ -161,7 +161,7 @@ class Codec:
         """
         if len(self.known) + len(chunks) > KNOWN_CHUNKS:
             self.known.clear()
-        new = {chunk: self.words(chunk) for chunk in chunks - self.known.keys()}
+        new = {chunk: self.words(chunk) for chunk in chunks if chunk not in self.known}
         by_width: dict[int, list[bytes]] = {}
         for word in {w for words in new.values() for w in words}:
             by_width.setdefault(max(2, 1 << (len(word) - 1).bit_length()), []).append(word)

@@ -72,7 +72,7 @@ class LanguageModel:
         if len(self.known) + len(chunks) > KNOWN_CHUNKS:
             self.known.clear()
             self.scores = self.scores[:0]
-        new = [*(chunks - self.known.keys())]
+        new = [chunk for chunk in chunks if chunk not in self.known]
         rows, weights, starts, words = [], [], [], []
         for chunk in new:
             starts.append(len(rows))

@@ -87,8 +87,9 @@ class ToxicityModel:
         known, chunks = self.known, text.split()
         if len(known) > KNOWN_CHUNKS:
             known.clear()
-        for chunk in {*chunks} - known.keys():
-            known[chunk] = tuple(k for w in WORDS.findall(chunk.lower()) if (k := self.kind(w)))
+        for chunk in chunks:
+            if chunk not in known:
+                known[chunk] = tuple(k for w in WORDS.findall(chunk.lower()) if (k := self.kind(w)))
         found: Counter = Counter()
         state = 0
         for kinds in filter(None, map(known.__getitem__, chunks)):
