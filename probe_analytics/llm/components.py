@@ -2,7 +2,8 @@
 
 Each pass first hangs every node's larger neighbours on the smallest node it can see, then its
 smaller ones, so long chains shorten geometrically and a node with very many links is never
-gathered in one task. Every pass is written to the checkpoint folder.
+gathered in one task. Every pass is written as a table, whose size tells Spark whether the next
+pass can broadcast its joins or has to shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probe_analytics.sources.sinks import cut_lineage
+from probe_analytics.sources.sinks import write_table
 
 
 def _hang(links: DataFrame, larger: bool) -> DataFrame:
@@ -36,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     component are not returned.
     """
     links = links.where("node <> to").select(F.greatest("node", "to").alias("node"), F.least("node", "to").alias("to")).distinct()
-    links = cut_lineage(links)
+    links = write_table(links, "components")
     while not _finished(links):
-        links = cut_lineage(_hang(_hang(links, True), False).distinct())
+        links = write_table(_hang(_hang(links, True), False).distinct(), "components")
     return links.select("node", F.col("to").alias("component"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from probe_analytics.llm.batches import text_blocks
 from probe_analytics.llm.components import connected_components
 from probe_analytics.llm.wordhash import sequences, words_of
-from probe_analytics.sources.sinks import cut_lineage, write_table
+from probe_analytics.sources.sinks import write_table
 
 SHINGLE_WORDS = 5
 #: At similarity 0.75, all bands of a pair differ with probability (1 - 0.75^4)^32 = 5e-6.
@@ -201,8 +201,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
     shared = bands.groupBy("band").agg(F.count("*").alias("members"), F.min("id").alias("leader")).where("members > 1")
     buckets = write_table(bands.join(shared, "band"), "near_dedup_buckets")
 
-    met = cut_lineage(buckets.select("id").distinct())
-    signs = cut_lineage(signed.withColumnRenamed("doc_id", "id").where("set_key IS NOT NULL").join(met, "id", "left_semi").select("id", "signature"))
+    met = write_table(buckets.select("id").distinct(), "near_dedup_met")
+    signs = signed.withColumnRenamed("doc_id", "id").where("set_key IS NOT NULL").join(met, "id", "left_semi").select("id", "signature")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(met, "id", "left_semi")
     sets = write_table(full_sets(texts).where("octet_length(shingles) > 0"), "near_dedup_sets")
 
@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
     part = F.coalesce("component", "id").alias("part")
     placed = buckets.where("members > 2").join(parts.withColumnRenamed("node", "id"), "id", "left").select("band", "leader", "id", part)
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_buckets = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi").select("leader", "id", "part").distinct())
+    open_buckets = write_table(placed.join(mixed.select("band"), "band", "left_semi").select("leader", "id", "part").distinct(), "near_dedup_open")
     if not open_buckets.isEmpty():
         families = connected_components(open_buckets.select(F.col("leader").alias("to"), F.col("id").alias("node")))
         members = open_buckets.select("id", "part").distinct().join(families.withColumnRenamed("node", "id"), "id", "left")
