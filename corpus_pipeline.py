@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before kept and the folder of the stored
 tables, and returns documents with the same columns; the last one returns token ids. `run` writes
 every stage's result to the shared folder, so a lost executor never costs more than one stage.
+Documents are followed by `doc_id`: rows without one leave at the first stage.
 """
 
 from __future__ import annotations
