@@ -25,8 +25,10 @@ from probe_analytics.sources.sinks import write_table
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style noscript template svg iframe object select button title textarea".split())
-AROUND = frozenset("nav footer aside form menu dialog".split())
-MAIN = frozenset("article main".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+AROUND = frozenset("nav footer aside menu dialog".split())
+#: Elements whose names describe the page or its text, not what stands around it.
+WHOLE = frozenset("html body main".split())
 #: Parts of class names and ids that mark what stands around an article.
 MARKS = re.compile(
     r"(?:^|[-_ ])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|login|masthead|menu|nav|navbar|"
@@ -34,12 +36,14 @@ MARKS = re.compile(
 )
 #: Closed by the start of another of the same kind.
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Priors of what is not shown, and of what stands in an element of AROUND; each class name takes 1.
+HIDDEN, OUTSIDE = -1000, -100
 LEAST_PAGES = 4
 LEAST_IMPORTANCE = 0.3
 
 
 class Blocks(HTMLParser):
-    """Reads a page into blocks: (path, prior, text). Prior: 1 main text, -1 around it, 0 unknown."""
+    """Reads a page into blocks: (path, prior, text). Prior: 1 main text, below 0 around it, 0 unknown."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -53,7 +57,14 @@ class Blocks(HTMLParser):
             self.found.append((path, prior, text))
         self.text.clear()
 
+    def end_head(self) -> None:
+        """The end tag of a head may be left out: whatever can't stand in it ends it."""
+        if self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br" or tag in VOID and tag in INLINE:
             self.text.append(" ")
         if tag in INLINE:
@@ -67,11 +78,14 @@ class Blocks(HTMLParser):
             self.open.pop()
         _, path, prior = self.open[-1]
         names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v).lower()
-        if tag in UNSEEN:
-            prior = -2
-        elif prior >= 0:
-            around = tag in AROUND or bool(MARKS.search(names)) or tag == "header" and prior == 0
-            prior = -1 if around else 1 if tag in MAIN else prior
+        if tag in UNSEEN or prior == HIDDEN:
+            prior = HIDDEN
+        elif tag in AROUND:
+            prior = min(prior, 0) + OUTSIDE
+        elif tag == "form" or tag == "header" and prior <= 0 or tag not in WHOLE and MARKS.search(names):
+            prior = min(prior, 0) - 1
+        elif tag == "main" or tag == "article" and (prior >= 0 or prior > OUTSIDE and "article" not in tags):
+            prior = 1  # whatever the names of the elements around it
         self.open.append((tag, f"{path}/{tag}" + (f".{names}" if names else ""), prior))
 
     def handle_endtag(self, tag: str) -> None:
@@ -84,16 +98,25 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][2] > -2:
+        if data.strip():
+            self.end_head()
+        if self.open[-1][2] > HIDDEN:
             self.text.append(data)
 
 
 def blocks_of(html: str) -> list[tuple[str, int, str]]:
+    """A page's blocks. Class names that nearly all of its text stands below don't count."""
     parser = Blocks()
     parser.feed(re.sub(r"<[!/a-zA-Z][^<>]*\Z", "", html))  # a page may end within a tag
     parser.close()
     parser.end_block()
-    return parser.found
+    found = parser.found
+    named = [prior for _, prior, _ in found if OUTSIDE < prior < 0]
+    if named and not any(prior == 1 for _, prior, _ in found):
+        free, below = (sum(len(text) for _, prior, text in found if low < prior <= high) for low, high in ((-1, 0), (OUTSIDE, -1)))
+        if below > 9 * free:
+            return [(path, min(prior - max(named), 0) if OUTSIDE < prior < 0 else prior, text) for path, prior, text in found]
+    return found
 
 
 def _host(url: str = "url"):
