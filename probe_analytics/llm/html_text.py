@@ -3,8 +3,9 @@
 The pages of a host are merged into one tree, whose nodes are the paths of tags and classes that
 their blocks stand at. A node matters if its content differs from page to page, and if its
 layout (how many blocks a page has there) does: both are entropies over the host's pages,
-normalised to 0 to 1. What tags and classes say of themselves is the prior, which decides alone
-where a host has too few pages. Branches of low importance are removed from each page.
+normalised to 0 to 1. What tags and classes say of themselves is the prior: it shifts a branch's
+importance, and decides alone where a host has too few pages. Branches of low importance are
+removed from each page, and so are texts that most pages of a host have at the same node.
 """
 
 from __future__ import annotations
@@ -34,12 +35,15 @@ MARKS = re.compile(
     r"(?:^|[-_ ])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|login|masthead|menu|nav|navbar|"
     r"navigation|newsletter|notices?|pagination|popup|promo|related|reply|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[-_ ])"
 )
+DIGITS = re.compile(r"\d+")
 #: Closed by the start of another of the same kind.
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Priors of what is not shown, and of what stands in an element of AROUND; each class name takes 1.
 HIDDEN, OUTSIDE = -1000, -100
 LEAST_PAGES = 4
 LEAST_IMPORTANCE = 0.3
+#: What an article adds to a branch's importance, and what a class name of MARKS takes from it.
+MAIN_SHIFT, MARK_SHIFT = 0.1, 0.5
 
 
 class Blocks(HTMLParser):
@@ -86,6 +90,7 @@ class Blocks(HTMLParser):
             prior = min(prior, 0) - 1
         elif tag == "main" or tag == "article" and (prior >= 0 or prior > OUTSIDE and "article" not in tags):
             prior = 1  # whatever the names of the elements around it
+        names = DIGITS.sub("", names)  # pages number their articles: post-12
         self.open.append((tag, f"{path}/{tag}" + (f".{names}" if names else ""), prior))
 
     def handle_endtag(self, tag: str) -> None:
@@ -123,56 +128,95 @@ def _host(url: str = "url"):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _tree_rows(pages: DataFrame) -> DataFrame:
-    """Columns host, path, kind, value, n: what each node holds (0) and how many blocks pages have there (1)."""
+def _node(path: str, prior: int) -> int:
+    return xxhash.xxh64_intdigest(f"{prior} {path}") >> 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch, "html"):
-                counts: Counter = Counter()
-                for host, html in zip(block.column("host").to_pylist(), texts_of(block, "html")):
-                    found = [(path, text) for path, prior, text in blocks_of(html) if prior == 0]
-                    counts.update((host, path, 0, xxhash.xxh64_intdigest(text) >> 1) for path, text in found)
-                    counts.update((host, path, 1, n) for path, n in Counter(path for path, _ in found).items())
-                columns = [*zip(*counts)] or [()] * 4
-                kinds = pa.string(), pa.string(), pa.int32(), pa.int64()
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds), pa.array(counts.values(), pa.int64())], ["host", "path", "kind", "value", "n"])
 
-    return pages.select("host", "html").mapInArrow(run, "host string, path string, kind int, value bigint, n bigint")
+def _text_at(node: int, text: str) -> int:
+    return xxhash.xxh64_intdigest(text, node) >> 1
+
 
+def _page_nodes(pages: DataFrame) -> DataFrame:
+    """Columns host, page, nodes: what a page's nodes hold (kind 0), how many blocks it has there (1), and the page itself (2).
 
-def low_branches(pages: DataFrame) -> DataFrame:
-    """Columns host, low: the paths of a host's tree that matter too little, where tags don't decide.
+    `page` names the page's text. Nodes in an element of AROUND or below two marks are left out:
+    no importance makes up for that.
+    """
 
-    A node's importance is the mean of its content's and its layout's entropy, each divided by
-    the largest that so many blocks or pages could have.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, "html"):
+                names, ends, nodes = [], [0], []
+                for html in texts_of(block, "html"):
+                    found = [(_node(path, prior), prior, text) for path, prior, text in blocks_of(html) if prior >= -1]
+                    names.append(xxhash.xxh64_intdigest("\n".join([t for _, prior, t in found if prior >= 0] or [t for _, _, t in found])) >> 1)
+                    nodes += [(*at, n) for at, n in Counter((node, prior, 0, _text_at(node, text)) for node, prior, text in found).items()]
+                    nodes += [(*at, 1, n, 1) for at, n in Counter((node, prior) for node, prior, _ in found).items()]
+                    nodes.append((0, 0, 2, 0, 1))
+                    ends.append(len(nodes))
+                kinds = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()
+                held = pa.StructArray.from_arrays([*map(pa.array, zip(*nodes), kinds)], ["node", "prior", "kind", "value", "n"])
+                yield pa.RecordBatch.from_arrays([block.column("host"), pa.array(names, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), held)], ["host", "page", "nodes"])
+
+    return pages.select("host", "html").mapInArrow(run, "host string, page bigint, nodes array<struct<node: bigint, prior: int, kind: int, value: bigint, n: bigint>>")
+
+
+def turned_branches(pages: DataFrame) -> DataFrame:
+    """Columns host, turned, for hosts of LEAST_PAGES pages or more: where the host's tree decides otherwise than the prior.
+
+    These are nodes whose importance is too low, marked nodes whose importance makes up for the
+    mark, and texts that most pages have. A node's importance is the mean of its content's and its
+    layout's entropy, each divided by the largest that so many blocks or pages could have.
     """
-    values = _tree_rows(pages).groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n"))
-    nodes = values.groupBy("host", "path", "kind").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("same"))
+    values = _page_nodes(pages).select("host", F.inline("nodes")).groupBy("host", "node", "prior", "kind", "value").agg(F.sum("n").alias("n"), F.count("*").alias("pages"))
+    values = write_table(values, "html_tree_values")
+    hosts = values.where(f"kind = 2 AND pages >= {LEAST_PAGES}").select("host", F.col("pages").alias("all_pages"))
+    nodes = values.where("kind < 2").groupBy("host", "node", "prior", "kind").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("same"))
     entropy = F.when(F.col("all") > 1, 1 - F.col("same") / F.col("all") / F.log("all")).otherwise(1.0)
-    branches = nodes.groupBy("host", "path").agg(F.avg(entropy).alias("importance"), F.max(F.when(F.col("kind") == 1, F.col("all"))).alias("pages"))
-    return branches.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)).groupBy("host").agg(F.collect_list("path").alias("low"))
+    branches = nodes.groupBy("host", "node", "prior").agg(F.avg(entropy).alias("importance"), F.max(F.when(F.col("kind") == 1, F.col("all"))).alias("pages"))
+    shift = F.when(F.col("prior") > 0, MAIN_SHIFT).when(F.col("prior") < 0, -MARK_SHIFT).otherwise(0.0)
+    matters = F.col("importance") + shift >= LEAST_IMPORTANCE
+    turned = branches.where((F.col("pages") >= LEAST_PAGES) & (matters != (F.col("prior") >= 0))).select("host", F.col("node").alias("name"))
+    common = values.where(f"kind = 0 AND pages >= {LEAST_PAGES}").join(hosts, "host").where("2 * pages > all_pages").select("host", F.col("value").alias("name"))
+    names = turned.unionByName(common).groupBy("host").agg(F.collect_set("name").alias("turned"))
+    return hosts.join(names, "host", "left").select("host", F.coalesce("turned", F.array().cast("array<bigint>")).alias("turned"))
+
+
+def _text(found: list[tuple[str, int, str]], turned: set[int] | None) -> str:
+    if turned is None:  # no tree: an article decides, unless it is less than half of the text
+        main, free = (sum(len(text) for _, prior, text in found if prior >= least) for least in (1, 0))
+        least = 1 if main and 2 * main >= free else 0
+        return "\n".join(text for _, prior, text in found if prior >= least)
+    kept = []
+    for path, prior, text in found:
+        if prior >= -1:
+            node = _node(path, prior)
+            if (prior >= 0) != (node in turned) and _text_at(node, text) not in turned:
+                kept.append(text)
+    return "\n".join(kept)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Columns page_id, url, text: one row for each row of `pages` (page_id, url, html).
 
-    Blocks are joined in page order by line feeds, with single spaces inside. Where a page marks
-    its article, text outside it is left out; elsewhere, the site's style tree decides. A null or
-    empty page has an empty text; pages without a host are taken as those of one site.
+    Blocks are joined in page order by line feeds, with single spaces inside. The site's style
+    tree decides which blocks stay; on hosts with too few pages, tags and class names do. A null
+    or empty page has an empty text; pages without a host are taken as those of one site.
     """
     pages = pages.select("page_id", "url", "html").withColumn("host", _host())
-    low = write_table(low_branches(pages), "html_low_branches")
+    turned = write_table(turned_branches(pages), "html_turned_branches")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "html"):
+                sites: dict[str, set[int] | None] = {}
                 texts = []
-                for html, low in zip(texts_of(block, "html"), block.column("low").to_pylist()):
-                    found = blocks_of(html)
-                    least = 1 if any(prior == 1 for _, prior, _ in found) else 0
-                    texts.append("\n".join(text for path, prior, text in found if prior >= least and (prior or path not in (low or ()))))
+                for i, (host, html) in enumerate(zip(block.column("host").to_pylist(), texts_of(block, "html"))):
+                    if host not in sites:
+                        names = block.column("turned")[i].as_py()
+                        sites[host] = None if names is None else set(names)
+                    texts.append(_text(blocks_of(html), sites[host]))
                 yield pa.RecordBatch.from_arrays([block.column("page_id"), block.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     ids = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(low, "host", "left").select("page_id", "url", "html", "low").mapInArrow(run, f"page_id {ids}, url string, text string")
+    return pages.join(turned, "host", "left").select("page_id", "url", "host", "html", "turned").mapInArrow(run, f"page_id {ids}, url string, text string")

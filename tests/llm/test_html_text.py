@@ -30,3 +30,22 @@ NAV = "<nav><a href='/'>Home</a></nav>"
 )
 def test_marks_on_wrappers_and_open_heads_leave_the_text(spark, html):
     assert texts(spark, [("http://a.example/1", html)]) == ["Text"]
+
+
+def story(i: int) -> str:
+    return "".join(f"<p>Story {i} part {n}</p>" for n in range(1 + i % 3))
+
+
+def lines(i: int) -> str:
+    return "\n".join(f"Story {i} part {n}" for n in range(1 + i % 3))
+
+
+def test_the_site_decides_inside_and_outside_articles(spark):
+    teasers = "<article class='card'><p>Read our best stories</p></article>"
+    cards = [("http://cards.example/", f"<body>{NAV}<div class='body'>{story(i)}</div>{teasers}</body>") for i in range(8)]
+    offers = [("http://offers.example/", f"<body><main>{story(i)}<p>Order now</p><div>All rights reserved</div></main></body>") for i in range(8)]
+    single = [("http://single.example/", f"<body><div>{story(2)}</div><article>More</article></body>")]
+    found = texts(spark, cards + offers + single)
+    assert found[:8] == [lines(i) for i in range(8)]
+    assert found[8:16] == [lines(i) for i in range(8)]
+    assert found[16] == lines(2) + "\nMore"
