@@ -168,7 +168,8 @@ def turned_branches(pages: DataFrame) -> DataFrame:
     mark, and texts that most pages have. A node's importance is the mean of its content's and its
     layout's entropy, each divided by the largest that so many blocks or pages could have.
     """
-    values = _page_nodes(pages).select("host", F.inline("nodes")).groupBy("host", "node", "prior", "kind", "value").agg(F.sum("n").alias("n"), F.count("*").alias("pages"))
+    distinct = _page_nodes(pages).dropDuplicates(["host", "page"])  # copies of a page would make its text look common
+    values = distinct.select("host", F.inline("nodes")).groupBy("host", "node", "prior", "kind", "value").agg(F.sum("n").alias("n"), F.count("*").alias("pages"))
     values = write_table(values, "html_tree_values")
     hosts = values.where(f"kind = 2 AND pages >= {LEAST_PAGES}").select("host", F.col("pages").alias("all_pages"))
     nodes = values.where("kind < 2").groupBy("host", "node", "prior", "kind").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("same"))

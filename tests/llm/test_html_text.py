@@ -49,3 +49,8 @@ def test_the_site_decides_inside_and_outside_articles(spark):
     assert found[:8] == [lines(i) for i in range(8)]
     assert found[8:16] == [lines(i) for i in range(8)]
     assert found[16] == lines(2) + "\nMore"
+
+
+def test_copies_of_a_page_leave_the_texts_of_a_site(spark):
+    pages = [("http://copies.example/", f"<body><div class='body'>Story {max(i, 12)}</div></body>") for i in range(20)]
+    assert texts(spark, pages) == [f"Story {max(i, 12)}" for i in range(20)]
