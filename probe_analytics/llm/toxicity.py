@@ -26,6 +26,8 @@ from probe_analytics.llm.samples import at_most
 
 WORDS = regex.compile(r"\p{L}+|[.,;:!?]")
 INSULT, THREAT, TARGET, NEGATION, REPORT, END = "insult", "threat", "target", "negation", "report", "end"
+#: A threat whose target follows in the same clause.
+AIMED = "aimed"
 #: Function words of the grammar in English, German, French and Spanish.
 CLASSES = {
     THREAT: "kill hurt destroy murder töten umbringen tuer tuerai matar mataré",
@@ -61,12 +63,17 @@ class Transducer:
 
 def remembers(kind: str, mark: str) -> Transducer:
     """Adds `mark` to insults and threats after a word of `kind` in the same clause."""
-    return Transducer({(0, kind): 1, (1, END): 0}, {(1, INSULT): mark, (1, THREAT): mark})
+    return Transducer({(0, kind): 1, (1, END): 0}, {(1, INSULT): mark, (1, THREAT): mark, (1, AIMED): mark})
 
 
-GRAMMAR = remembers(NEGATION, "n") @ remembers(REPORT, "r") @ remembers(TARGET, "t") @ Transducer(marks={(0, INSULT): "i", (0, THREAT): "h"})
+#: Reads a clause from its end, so that "I will kill you" is known to be aimed at someone.
+BACKWARDS = Transducer({(0, TARGET): 1, (1, END): 0}, {(1, THREAT): AIMED})
+ADDRESSED = remembers(TARGET, "t")
+ADDRESSED.marks[0, AIMED] = "t"
+GRAMMAR = remembers(NEGATION, "n") @ remembers(REPORT, "r") @ ADDRESSED @ Transducer(marks={(0, INSULT): "i", (0, THREAT): "h", (0, AIMED): "h"})
 #: Weights before learning of each kind of clause, for the logarithm of one more than their number.
-PRIOR = {"i": 6.0, "ti": 7.0, "ni": 3.0, "nti": 3.5, "ri": 3.0, "rti": 3.5, "nri": 2.0, "nrti": 2.0, "th": 4.0}
+PRIOR = {"i": 6.0, "ti": 7.0, "ni": 3.0, "nti": 3.5, "ri": 3.0, "rti": 3.5, "nri": 2.0, "nrti": 2.0}
+PRIOR |= {"h": 0.5, "th": 6.0, "nh": 0.25, "nth": 3.0, "rh": 0.25, "rth": 3.0, "nrh": 0.25, "nrth": 2.0}
 BIAS = -4.0
 
 
@@ -90,13 +97,19 @@ class ToxicityModel:
         for chunk in chunks:
             if chunk not in known:
                 known[chunk] = tuple(k for w in WORDS.findall(chunk.lower()) if (k := self.kind(w)))
+        kinds = [kind for own in filter(None, map(known.__getitem__, chunks)) for kind in own]
+        if THREAT in kinds:
+            state = 0
+            for i in range(len(kinds) - 1, -1, -1):
+                kind = kinds[i]
+                kinds[i] = BACKWARDS.marks.get((state, kind), kind)
+                state = BACKWARDS.moves.get((state, kind), state)
         found: Counter = Counter()
         state = 0
-        for kinds in filter(None, map(known.__getitem__, chunks)):
-            for kind in kinds:
-                if mark := GRAMMAR.marks.get((state, kind)):
-                    found[mark] += 1
-                state = GRAMMAR.moves.get((state, kind), state)
+        for kind in kinds:
+            if mark := GRAMMAR.marks.get((state, kind)):
+                found[mark] += 1
+            state = GRAMMAR.moves.get((state, kind), state)
         return [found[mark] for mark in PRIOR]
 
     def scores(self, clauses: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from probe_analytics.llm.language import fit_language_model, predict_language
 from probe_analytics.llm.near_dedup import near_duplicates
 from probe_analytics.llm.passages import remove_repeated_passages
 from probe_analytics.llm.quality import fit_quality, score_quality
-from probe_analytics.llm.toxicity import fit_toxicity, score_toxicity
+from probe_analytics.llm.toxicity import GRAMMAR, PRIOR, ToxicityModel, fit_toxicity, score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, part string, id string, band int"
@@ -116,3 +116,14 @@ def test_toxicity_and_quality_of_documents_not_learned_from(spark, data_root):
     assert toxic.where("(score >= 0.5) = (toxic = 1)").count() > 0.93 * toxic.count()
     good = score_quality(rest, fit_quality(learn, labels)).join(labels, "doc_id")
     assert good.where("kept = (quality = 1)").count() > 0.97 * good.count()
+
+
+def test_threats_count_whichever_side_their_target_stands_on():
+    # threats made up for the test
+    model = ToxicityModel({})
+    texts = ["I will kill you.", "You, I say: you I kill", "I will not hurt you", "He said he will kill you", "Kill the process. Thank you"]
+    found = [{mark: n for mark, n in zip(PRIOR, model.clauses(t)) if n} for t in texts]
+    assert found == [{"th": 1}, {"th": 1}, {"nth": 1}, {"rth": 1}, {"h": 1}]
+    assert {*GRAMMAR.marks.values()} == {*PRIOR}
+    scores = model.scores(np.array([model.clauses(t) for t in texts]))
+    assert scores[0] >= 0.5 > scores[2:].max()
