@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.runs import detect_outages
+from ..operators.lines import probe_flags
+from ..operators.periods import outages_by_period
 from ..sources.ingest import LOG_SCHEMA
-from ..sources.sinks import fresh_path, write_table
+from ..sources.sinks import fresh_path
 from ..sources.tables import PROBE_LOG, PROBE_OUTPUT, probe_log, table_path
 from ..streaming import outages as live
 from .sql import RUNS_CTE, with_ctes
 
 
 # Upper bound on the input of one micro-batch (at least one file is always taken), so a
-# large backlog is processed in bounded batches and one target's share of a batch stays
-# bounded in the per-target state function.
+# large backlog is processed in bounded batches.
 MAX_BYTES_PER_TRIGGER = 512 * 1024 * 1024
 
 
@@ -33,14 +33,6 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, schema: str, max
     return reader.parquet(table_path(base_dir, name)[:-1] + "[t]")
 
 
-def _events(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    run = fresh_path(spark, name)
-    lines = stream_table(spark, base_dir, PROBE_LOG, LOG_SCHEMA)
-    query = live.run_events(live.outage_events(lines), f"{run}/events", f"{run}/checkpoint")
-    query.awaitTermination()
-    return live.read_events(spark, f"{run}/events")
-
-
 def _flags(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     run = fresh_path(spark, name)
     lines = stream_table(spark, base_dir, PROBE_LOG, LOG_SCHEMA)
@@ -49,18 +41,18 @@ def _flags(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_outages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outages detected incrementally from the log read as a stream."""
-    return live.latest_outages(_events(spark, base_dir, "stream_outages"))
+    """Outages of the log read as a stream, in whatever order and batches its lines come."""
+    return live.outages_so_far(_flags(spark, base_dir, "stream_outages"))
 
 
 def stream_outage_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts raised at the third lost probe in a row, once per outage."""
-    return live.alerts(_events(spark, base_dir, "stream_outage_alerts"))
+    return live.alerts_so_far(_flags(spark, base_dir, "stream_outage_alerts"))
 
 
 def stream_open_outages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live view of targets that are down right now."""
-    return live.down_now(_events(spark, base_dir, "stream_open_outages"))
+    return live.down_so_far(_flags(spark, base_dir, "stream_open_outages"))
 
 
 def stream_availability_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +62,7 @@ def stream_availability_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_hourly_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live hourly outage buckets per target."""
-    return live.live_hourly_periods(_events(spark, base_dir, "stream_hourly_periods")).select(
+    return outages_by_period(live.outages_so_far(_flags(spark, base_dir, "stream_hourly_periods")), "hour").select(
         "target", "period", "outages", "total_fails", "first_run_id", "availability_pct"
     )
 
@@ -93,18 +85,13 @@ def stream_stamp_probe_output(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_refresh_outages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live outage detection from raw monitor output, continuing each target from its logged history."""
+    """Outages of the stored log together with raw monitor output read as a stream."""
     run = fresh_path(spark, "stream_refresh_outages")
-    log = probe_log(spark, base_dir)
-    # a table, or every micro-batch would detect over the whole history again
-    seed = write_table(live.seed_state(log), "seed", f"{run}/seed")
     raw = stream_table(spark, base_dir, PROBE_OUTPUT, live.RAW_OUTPUT_SCHEMA)
-    events = live.outage_events(live.stamped_stream(raw), seed=seed)
-    live.run_events(events, f"{run}/events", f"{run}/checkpoint").awaitTermination()
-    updates = live.latest_outages(live.read_events(spark, f"{run}/events"))
-    history = detect_outages(log)
-    kept = history.join(updates.select("target", "run_id"), ["target", "run_id"], "left_anti")
-    return kept.unionByName(updates)
+    live.keep_flags(live.stamped_stream(raw), f"{run}/flags", f"{run}/checkpoint").awaitTermination()
+    logged = probe_flags(probe_log(spark, base_dir))
+    fresh = live.stored_flags(spark, f"{run}/flags").join(logged.select("target", "seq"), ["target", "seq"], "left_anti")
+    return live.outages_so_far(logged.select(*fresh.columns).unionByName(fresh))
 
 
 ALERTS_SQL = with_ctes(RUNS_CTE) + """,

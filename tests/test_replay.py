@@ -35,6 +35,24 @@ def test_stream_of_shuffled_files_with_copies_equals_the_batch_result(spark, tmp
     assert {*live.hourly_report_so_far(flags).collect()} == {*reports.coarse_report(log, 3, "hour").collect()}
 
 
+def test_outage_views_do_not_depend_on_files_and_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_BYTES_PER_TRIGGER", 1)  # a micro-batch for each file
+    pick = random.Random(6)
+    rows = [r for t in ("a", "b") for r in log_rows(t, " ".join(f"{pick.choice('SFFFHN')}@0{h}:00:{s:02d}" for h in range(3) for s in range(40)) + " F@04:00:00" * 3)]
+    raw = [raw_row(n, pick.choice("SFFFH"), t) for t in ("a", "new") for n in range(1000, 1040)]
+    for table, part, schema in (("probe_log", rows + rows[::7], LOG_SCHEMA), ("probe_output", raw + raw[::5], RAW_SCHEMA)):
+        pick.shuffle(part)
+        for n in range(3):
+            spark.createDataFrame(part[n::3], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    folder = str(tmp_path)
+    found = {*outages.detect_outages(spark, folder).collect()}
+    assert {*streams.stream_outages(spark, folder).collect()} == found
+    assert {(r.target, r.run_id, r.start_ts) for r in streams.stream_outage_alerts(spark, folder).collect()} == {(r.target, r.run_id, r.start_ts) for r in found}
+    assert {(r.target, r.run_id, r.fails) for r in streams.stream_open_outages(spark, folder).collect()} == {(r.target, r.run_id, r.fails) for r in found if r.is_open}
+    assert sum(r.outages for r in streams.stream_hourly_periods(spark, folder).collect()) == len(found)
+    assert {*streams.stream_refresh_outages(spark, folder).collect()} == {*ingest.refresh_outages_table(spark, folder).collect()}
+
+
 def test_a_replayed_batch_is_appended_and_echoed_whole_and_once(spark, tmp_path):
     raw = spark.createDataFrame([raw_row(1, "S"), raw_row(2, "F"), ("gate", 3, None, "lost stamp")], RAW_SCHEMA)
     for _ in range(2):
