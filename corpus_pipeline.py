@@ -3,12 +3,13 @@
 Each stage takes a session, the documents that the stage before kept and the folder of the stored
 tables, and returns documents with the same columns; the last one returns token ids. `run` writes
 every stage's result to the shared folder, so a lost executor never costs more than one stage.
-Documents are followed by `doc_id`: rows without one leave at the first stage.
+Documents are followed by `doc_id` and text: rows that repeat both are one document, texts that
+share an id are several. Rows without an id leave at the first stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probe_analytics.llm.bpe import encode
@@ -24,23 +25,38 @@ from probe_analytics.sources.tables import read_table
 LEAST_CERTAIN = 0.5
 
 
+def text_key() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that can be told; `lang` becomes the language found."""
-    found = predict_language(docs, fit_language_model(docs.where(~held_out())))
-    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAIN)).select("doc_id", "lang_pred").distinct()
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    keyed = docs.withColumn("text_sha256", text_key())
+    asked = keyed.where("doc_id IS NOT NULL").select(F.struct("doc_id", "text_sha256").alias("doc_id"), "text")
+    found = predict_language(asked, fit_language_model(docs.where(~held_out())))
+    found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAIN)).select("doc_id.*", "lang_pred").distinct()
+    return keyed.join(found, ["doc_id", "text_sha256"]).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each text, and one row of each document."""
+    key = ["doc_id", "text_sha256"]
+    kept = write_table(exact_duplicates(docs).where("kept").groupBy(*key).agg(F.count("*").alias("n_rows")), "corpus_kept_texts")
+    keyed = docs.withColumn("text_sha256", text_key())
+    once = keyed.join(kept.where("n_rows = 1"), key, "left_semi")
+    repeated = keyed.join(kept.where("n_rows > 1"), key, "left_semi").dropDuplicates(key)  # only these texts move
+    return once.unionByName(repeated).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    texts = docs.select("doc_id", text_key().alias("text_sha256")).groupBy("doc_id").agg(F.min("text_sha256").alias("first_text"), F.count("*").alias("n"))
+    shared = write_table(texts.where("n > 1").select("doc_id", "first_text"), "corpus_shared_ids")
+    # of texts that share an id, all but one get another: a negative hash of both
+    other = F.when(F.col("first_text").isNotNull() & (F.col("first_text") != text_key()), -1 - F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
+    named = docs.join(shared, "doc_id", "left").withColumn("near_id", F.coalesce(other, F.col("doc_id").cast("bigint")))
+    kept = near_duplicates(named.select(F.col("near_id").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("near_id")).distinct()
+    return named.join(kept, "near_id", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
