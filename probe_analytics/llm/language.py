@@ -13,11 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probe_analytics.llm.batches import text_blocks, texts_of
-from probe_analytics.llm.samples import at_most
+from probe_analytics.llm.samples import at_most_of_each
 
 LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
@@ -108,8 +108,9 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, most_docs: int = 20_000, most_words: int = 60_000) -> LanguageModel:
     """Learn from columns doc_id, text, lang; rows without a text or language don't count.
 
-    The sample has about `most_docs` documents. Of its (word, language) pairs, the `most_words`
-    most frequent are kept; n-grams are those of the kept words.
+    The sample has about `most_docs` documents, dealt evenly over the languages; a language with
+    fewer gives all. Of each language's words, the `most_words` most frequent are kept; n-grams
+    are those of the kept words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +125,10 @@ def fit_language_model(labelled: DataFrame, most_docs: int = 20_000, most_words:
                 )
 
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    counted = at_most(rows, most_docs).select("text", "lang").mapInArrow(run, "word string, lang string, n bigint")
-    top = counted.groupBy("word", "lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word", "lang").limit(most_words)
+    counted = at_most_of_each(rows, most_docs, "lang").select("text", "lang").mapInArrow(run, "word string, lang string, n bigint")
+    words = counted.groupBy("word", "lang").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = words.withColumn("place", place).where(F.col("place") <= most_words).select("word", "lang", "n")
     return LanguageModel([tuple(row) for row in top.collect()])
 
 

@@ -15,3 +15,12 @@ def at_most(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
     """About `most` rows, chosen by a hash of `key`; all if there are no more than that."""
     n = rows.count()
     return rows if n <= most else rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1e6 * most / n))
+
+
+def at_most_of_each(rows: DataFrame, most: int, group: str, key: str = "doc_id") -> DataFrame:
+    """About `most` rows, as many of each `group` as there are, up to an even share."""
+    sizes = rows.groupBy(group).count().collect()
+    shares = [(row[0], min(1e6, 1e6 * most / len(sizes) / row[1])) for row in sizes]
+    shares = rows.sparkSession.createDataFrame(shares, f"{group} string, sample_share double")
+    chosen = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < F.col("sample_share")
+    return rows.join(F.broadcast(shares), group).where(chosen).select(rows.columns)

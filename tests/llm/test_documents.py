@@ -108,6 +108,13 @@ def test_language(spark):
     assert {r.doc_id: r.lang_pred for r in predict_language(asked, model).collect()} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+def test_a_rare_language_keeps_its_words(spark):
+    rows = [(i, f"the house and garden number{'abcdefghij'[i % 10]}", "en") for i in range(2000)] + [(5000 + i, "talo ja puutarha", "fi") for i in range(3)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), most_docs=100, most_words=4)
+    asked = spark.createDataFrame([(1, "the garden"), (2, "puutarha ja talo")], "doc_id bigint, text string")
+    assert {r.doc_id: r.lang_pred for r in predict_language(asked, model).collect()} == {1: "en", 2: "fi"}
+
+
 def test_toxicity_and_quality_of_documents_not_learned_from(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
