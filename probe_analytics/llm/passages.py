@@ -57,11 +57,11 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
                     places.append(at)
                 row = np.concatenate([EMPTY, *ids])
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("id").take(pa.array(row)), pa.array(np.concatenate([EMPTY, *names])), pa.array(np.concatenate([EMPTY, *places]), pa.int32())],
-                    ["id", "anchor", "place"],
+                    [*(block.column(c).take(pa.array(row)) for c in ("id", "text_key")), pa.array(np.concatenate([EMPTY, *names])), pa.array(np.concatenate([EMPTY, *places]), pa.int32())],
+                    ["id", "text_key", "anchor", "place"],
                 )
 
-    return docs.select("id", "text").mapInArrow(run, "id bigint, anchor bigint, place int")
+    return docs.select("id", "text_key", "text").mapInArrow(run, "id bigint, text_key bigint, anchor bigint, place int")
 
 
 def _with_candidates(docs: DataFrame, keep_text: bool) -> DataFrame:
@@ -202,16 +202,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, keep_text: bool
     of `length` consecutive words that covers it begins at any other place too, in the same text
     or another; all copies go. The kept words are joined by one space (`kept_text` is null
     without `keep_text`). Null and empty texts have no words; ids may be null or repeated.
-    `length` is 13 to 40.
+    `length` is 13 to 37, as the words of a piece are told by the bits of one number.
     """
-    if not ANCHOR_WORDS < length <= 40:
-        raise ValueError("length must be 13 to 40")
-    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("id"))
+    if not ANCHOR_WORDS < length <= 37:
+        raise ValueError("length must be 13 to 37")
+    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("text_key"))
     places = write_table(_anchor_rows(docs, length), "passage_anchors")
     repeated = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     place = F.when(F.col("n") > crowded, -1 - F.col("place")).otherwise(F.col("place"))
-    candidates = places.join(repeated, "anchor").groupBy("id").agg(F.collect_set(place).alias("places"))
-    joined = docs.join(candidates, "id", "left").withColumn("text_key", F.xxhash64("text"))
+    candidates = places.join(repeated, "anchor").groupBy("id", "text_key").agg(F.collect_set(place).alias("places"))
+    joined = docs.join(candidates, ["id", "text_key"], "left")
     first = write_table(_with_candidates(joined, keep_text), "passage_candidates")
 
     texts = first.where("text IS NOT NULL")

@@ -80,6 +80,18 @@ def test_repeated_passages(docs, crowded):
         assert row.kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_repeated_passages_without_ids(spark):
+    words = [f"w{i}" for i in range(400)]
+    common, passage = " ".join(words[:20]), " ".join(words[20:40])
+    # the common passage is crowded where another text has the rarer one
+    texts = [*[f"{common} {w}" for w in words[50:55]], f"{passage} x", f"{' '.join(words[100:130])} {passage}"]
+    rows = [(None if n < 6 else n, text) for n, text in enumerate(texts)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), 20, crowded=2).collect()
+    assert sorted(r.kept_text for r in found) == sorted([*words[50:55], "x", " ".join(words[100:130])])
+    with pytest.raises(ValueError):
+        remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), 40)
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
     from tokenizers import Tokenizer
 
