@@ -1,7 +1,7 @@
 """Ready-made jobs over stored tables: each takes a session and the folder that holds them.
 
 Tables: `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic), `pages`
-(page_id, url, html), `embeddings` (vec_id, embedding).
+(page_id, url, html), `embeddings` (vec_id, embedding), `benchmark` (item_id, text).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from probe_analytics.llm.bpe import Vocabulary, decode, encode
 from probe_analytics.llm.exact_dedup import exact_duplicates
 from probe_analytics.llm.html_text import main_text
+from probe_analytics.llm.item_search import rank_documents
 from probe_analytics.llm.language import fit_language_model, predict_language
 from probe_analytics.llm.mixing import mixing_plan, select_mixture, words_in
 from probe_analytics.llm.near_dedup import near_duplicates
@@ -21,8 +22,9 @@ from probe_analytics.llm.neighbours import nearest_neighbours
 from probe_analytics.llm.passages import remove_repeated_passages
 from probe_analytics.llm.quality import fit_quality, score_quality
 from probe_analytics.llm.samples import held_out
+from probe_analytics.llm.token_files import id_checksums, read_token_files, write_token_files
 from probe_analytics.llm.toxicity import fit_toxicity, score_toxicity
-from probe_analytics.sources.sinks import write_table
+from probe_analytics.sources.sinks import fresh_path, write_table
 from probe_analytics.sources.tables import read_table
 
 MIX_LEVELS = ("domain", "lang", "source")
@@ -98,9 +100,13 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
-def vocabulary() -> Vocabulary:
+def tokenizer_file() -> str:
     """The word BPE in the folder that TOKENIZER_DIR names."""
-    return Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def vocabulary() -> Vocabulary:
+    return Vocabulary.read(tokenizer_file())
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +119,16 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the corpus as token files and returns where each document's ids lie in them, with a checksum."""
+    path = fresh_path(spark, "token_files")
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        write_token_files(read_table(spark, folder, "documents"), path, file.read(), end_id=2)
+    return id_checksums(read_token_files(spark, path))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
