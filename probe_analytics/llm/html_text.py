@@ -5,7 +5,9 @@ their blocks stand at. A node matters if its content differs from page to page,
 layout (how many blocks a page has there) does: both are entropies over the host's pages,
 normalised to 0 to 1. What tags and classes say of themselves is the prior: it shifts a branch's
 importance, and decides alone where a host has too few pages. Branches of low importance are
-removed from each page, and so are texts that most pages of a host have at the same node.
+removed from each page, and so are texts that most pages of a host have at the same node. Inside
+an article, headings and items may well recur from page to page: only whole wrappers go there,
+and only where most pages have all that is in them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -42,16 +45,26 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
 HIDDEN, OUTSIDE = -1000, -100
 LEAST_PAGES = 4
 LEAST_IMPORTANCE = 0.3
+#: Elements that may wrap what a site repeats inside its articles.
+WRAPPERS = frozenset("article div section".split())
+#: Priors of blocks in an article, and of other main text.
+IN_ARTICLE, IN_MAIN = 2, 1
 #: What an article adds to a branch's importance, and what a class name of MARKS takes from it.
 MAIN_SHIFT, MARK_SHIFT = 0.1, 0.5
 
 
 class Blocks(HTMLParser):
-    """Reads a page into blocks: (path, prior, text). Prior: 1 main text, below 0 around it, 0 unknown."""
+    """Reads a page into blocks: (path, prior, text). Prior: above 0 main text, below 0 around it, 0 unknown.
+
+    `wrappers` has the first and the end block of each element in an article that wraps others.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path, prior
+        self.first: list[int] = [0]  # of each open element: blocks before it
+        self.wraps: list[bool] = [False]  # and whether it has elements of its own
+        self.wrappers: list[tuple[int, int]] = []
         self.text: list[str] = []
         self.found: list[tuple[str, int, str]] = []
 
@@ -61,10 +74,17 @@ class Blocks(HTMLParser):
             self.found.append((path, prior, text))
         self.text.clear()
 
+    def leave(self, level: int) -> None:
+        """Close all elements from this level on."""
+        for (tag, _, prior), first, wraps in zip(self.open[level:], self.first[level:], self.wraps[level:]):
+            if wraps and prior == IN_ARTICLE and tag in WRAPPERS and first < len(self.found):
+                self.wrappers.append((first, len(self.found)))
+        del self.open[level:], self.first[level:], self.wraps[level:]
+
     def end_head(self) -> None:
         """The end tag of a head may be left out: whatever can't stand in it ends it."""
         if self.open[-1][0] == "head":
-            self.open.pop()
+            self.leave(len(self.open) - 1)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -79,7 +99,7 @@ class Blocks(HTMLParser):
         tags = [t for t, _, _ in self.open]
         closes = SELF_CLOSING.get(tag, {"p"} if tag not in UNSEEN else set())
         if tags[-1] in closes:
-            self.open.pop()
+            self.leave(len(self.open) - 1)
         _, path, prior = self.open[-1]
         names = " ".join(v for k, v in attributes if k in ("class", "id", "role") and v).lower()
         if tag in UNSEEN or prior == HIDDEN:
@@ -89,9 +109,12 @@ class Blocks(HTMLParser):
         elif tag == "form" or tag == "header" and prior <= 0 or tag not in WHOLE and MARKS.search(names):
             prior = min(prior, 0) - 1
         elif tag == "main" or tag == "article" and (prior >= 0 or prior > OUTSIDE and "article" not in tags):
-            prior = 1  # whatever the names of the elements around it
+            prior = IN_ARTICLE if tag == "article" or prior == IN_ARTICLE else IN_MAIN  # whatever the names of the elements around it
         names = DIGITS.sub("", names)  # pages number their articles: post-12
+        self.wraps[-1] = True
         self.open.append((tag, f"{path}/{tag}" + (f".{names}" if names else ""), prior))
+        self.first.append(len(self.found))
+        self.wraps.append(False)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -99,7 +122,7 @@ class Blocks(HTMLParser):
         self.end_block()
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self.leave(i)
                 break
 
     def handle_data(self, data: str) -> None:
@@ -109,19 +132,20 @@ class Blocks(HTMLParser):
             self.text.append(data)
 
 
-def blocks_of(html: str) -> list[tuple[str, int, str]]:
-    """A page's blocks. Class names that nearly all of its text stands below don't count."""
+def blocks_of(html: str) -> tuple[list[tuple[str, int, str]], list[tuple[int, int]]]:
+    """A page's blocks and wrappers. Class names that nearly all of its text stands below don't count."""
     parser = Blocks()
     parser.feed(re.sub(r"<[!/a-zA-Z][^<>]*\Z", "", html))  # a page may end within a tag
     parser.close()
     parser.end_block()
+    parser.leave(1)
     found = parser.found
     named = [prior for _, prior, _ in found if OUTSIDE < prior < 0]
-    if named and not any(prior == 1 for _, prior, _ in found):
+    if named and not any(prior > 0 for _, prior, _ in found):
         free, below = (sum(len(text) for _, prior, text in found if low < prior <= high) for low, high in ((-1, 0), (OUTSIDE, -1)))
         if below > 9 * free:
-            return [(path, min(prior - max(named), 0) if OUTSIDE < prior < 0 else prior, text) for path, prior, text in found]
-    return found
+            return [(path, min(prior - max(named), 0) if OUTSIDE < prior < 0 else prior, text) for path, prior, text in found], parser.wrappers
+    return found, parser.wrappers
 
 
 def _host(url: str = "url"):
@@ -136,8 +160,16 @@ def _text_at(node: int, text: str) -> int:
     return xxhash.xxh64_intdigest(text, node) >> 1
 
 
+def _wrapped(found: list[tuple[str, int, str]], wrappers: list[tuple[int, int]]) -> list[int]:
+    """A name for all texts in each wrapper."""
+    if not wrappers:
+        return []
+    sums = [0, *accumulate(xxhash.xxh64_intdigest(text, 1) for _, _, text in found)]
+    return [(sums[end] - sums[first]) % (1 << 63) for first, end in wrappers]
+
+
 def _page_nodes(pages: DataFrame) -> DataFrame:
-    """Columns host, page, nodes: what a page's nodes hold (kind 0), how many blocks it has there (1), and the page itself (2).
+    """Columns host, page, nodes: what a page's nodes hold (kind 0), how many blocks it has there (1), the page itself (2), and what wrappers in its articles hold (3).
 
     `page` names the page's text. Nodes in an element of AROUND or below two marks are left out:
     no importance makes up for that.
@@ -148,10 +180,12 @@ def _page_nodes(pages: DataFrame) -> DataFrame:
             for block in text_blocks(batch, "html"):
                 names, ends, nodes = [], [0], []
                 for html in texts_of(block, "html"):
-                    found = [(_node(path, prior), prior, text) for path, prior, text in blocks_of(html) if prior >= -1]
+                    found, wrappers = blocks_of(html)
+                    nodes += [(0, 0, 3, name, 1) for name in {*_wrapped(found, wrappers)}]
+                    found = [(_node(path, prior), prior, text) for path, prior, text in found if prior >= -1]
                     names.append(xxhash.xxh64_intdigest("\n".join([t for _, prior, t in found if prior >= 0] or [t for _, _, t in found])) >> 1)
-                    nodes += [(*at, n) for at, n in Counter((node, prior, 0, _text_at(node, text)) for node, prior, text in found).items()]
-                    nodes += [(*at, 1, n, 1) for at, n in Counter((node, prior) for node, prior, _ in found).items()]
+                    nodes += [(*at, n) for at, n in Counter((node, prior, 0, _text_at(node, text)) for node, prior, text in found if prior < IN_ARTICLE).items()]
+                    nodes += [(*at, 1, n, 1) for at, n in Counter((node, prior) for node, prior, _ in found if prior < IN_ARTICLE).items()]
                     nodes.append((0, 0, 2, 0, 1))
                     ends.append(len(nodes))
                 kinds = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()
@@ -165,7 +199,7 @@ def turned_branches(pages: DataFrame) -> DataFrame:
     """Columns host, turned, for hosts of LEAST_PAGES pages or more: where the host's tree decides otherwise than the prior.
 
     These are nodes whose importance is too low, marked nodes whose importance makes up for the
-    mark, and texts that most pages have. A node's importance is the mean of its content's and its
+    mark, and texts and wrappers that most pages have. A node's importance is the mean of its content's and its
     layout's entropy, each divided by the largest that so many blocks or pages could have.
     """
     distinct = _page_nodes(pages).dropDuplicates(["host", "page"])  # copies of a page would make its text look common
@@ -178,19 +212,24 @@ def turned_branches(pages: DataFrame) -> DataFrame:
     shift = F.when(F.col("prior") > 0, MAIN_SHIFT).when(F.col("prior") < 0, -MARK_SHIFT).otherwise(0.0)
     matters = F.col("importance") + shift >= LEAST_IMPORTANCE
     turned = branches.where((F.col("pages") >= LEAST_PAGES) & (matters != (F.col("prior") >= 0))).select("host", F.col("node").alias("name"))
-    common = values.where(f"kind = 0 AND pages >= {LEAST_PAGES}").join(hosts, "host").where("2 * pages > all_pages").select("host", F.col("value").alias("name"))
+    common = values.where(f"kind IN (0, 3) AND pages >= {LEAST_PAGES}").join(hosts, "host").where("2 * pages > all_pages").select("host", F.col("value").alias("name"))
     names = turned.unionByName(common).groupBy("host").agg(F.collect_set("name").alias("turned"))
     return hosts.join(names, "host", "left").select("host", F.coalesce("turned", F.array().cast("array<bigint>")).alias("turned"))
 
 
-def _text(found: list[tuple[str, int, str]], turned: set[int] | None) -> str:
+def _text(page: tuple[list[tuple[str, int, str]], list[tuple[int, int]]], turned: set[int] | None) -> str:
+    found, wrappers = page
     if turned is None:  # no tree: an article decides, unless it is less than half of the text
         main, free = (sum(len(text) for _, prior, text in found if prior >= least) for least in (1, 0))
         least = 1 if main and 2 * main >= free else 0
         return "\n".join(text for _, prior, text in found if prior >= least)
+    repeated = [span for span, name in zip(wrappers, _wrapped(found, wrappers)) if name in turned]
+    gone = {i for first, end in repeated for i in range(first, end)}
     kept = []
-    for path, prior, text in found:
-        if prior >= -1:
+    for i, (path, prior, text) in enumerate(found):
+        if prior == IN_ARTICLE and i not in gone:
+            kept.append(text)
+        elif -1 <= prior < IN_ARTICLE:
             node = _node(path, prior)
             if (prior >= 0) != (node in turned) and _text_at(node, text) not in turned:
                 kept.append(text)

@@ -54,3 +54,16 @@ def test_the_site_decides_inside_and_outside_articles(spark):
 def test_copies_of_a_page_leave_the_texts_of_a_site(spark):
     pages = [("http://copies.example/", f"<body><div class='body'>Story {max(i, 12)}</div></body>") for i in range(20)]
     assert texts(spark, pages) == [f"Story {max(i, 12)}" for i in range(20)]
+
+
+@pytest.mark.parametrize("pages", [3, 8])
+def test_recurring_headings_and_items_of_articles_stay(spark, pages):
+    recipe = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>salt</li><li>herb {0}</li></ul><h2>Method</h2><p>Cook for {0} minutes</p></article>"
+    found = texts(spark, [("http://recipes.example/", f"<body>{NAV}{recipe.format(i)}</body>") for i in range(pages)])
+    assert found == [f"Dish {i}\nIngredients\nsalt\nherb {i}\nMethod\nCook for {i} minutes" for i in range(pages)]
+
+
+def test_wrappers_that_articles_repeat_go(spark):
+    box = "<div class='box'><h3>About us</h3><p>We cook since 1990</p></div>"
+    pages = [("http://boxes.example/", f"<body><article><h2>Method</h2><div><h3>Step</h3><p>Cook for {i} minutes</p></div>{box}</article></body>") for i in range(8)]
+    assert texts(spark, pages) == [f"Method\nStep\nCook for {i} minutes" for i in range(8)]
