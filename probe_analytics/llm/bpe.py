@@ -25,13 +25,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from probe_analytics.llm.batches import text_blocks, texts_of
+from probe_analytics.llm.batches import Recent, text_blocks, texts_of
 
 WORD_END = "</w>"
 SPACES = r"\t-\r\x20\x85\xa0  -     　"
 WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+"
-#: Chunks kept with their ids inside a worker; the store is emptied when it is full.
-KNOWN_CHUNKS = 500_000
+#: Chunks in each half of a worker's store, about 200 bytes each with their ids.
+KNOWN_CHUNKS = 150_000
 #: Leaves of the segment trees that are merged together.
 TREE_LEAVES = 1 << 16
 NO_PAIR = np.iinfo(np.int64).max
@@ -94,7 +94,7 @@ class Codec:
         order = np.argsort(pairs)
         self.pairs, self.ranks = np.append(pairs[order], NO_PAIR), np.append(order, 0)
         self.merged = np.array([ids[a + b] for a, b in self.vocabulary.merges], np.int64)
-        self.known: dict[str, bytes] = {}
+        self.known = Recent(KNOWN_CHUNKS)
 
     @cached_property
     def special(self) -> dict[str, bytes]:
@@ -159,9 +159,7 @@ class Codec:
 
         A chunk may hold several words; words of similar length are encoded together.
         """
-        if len(self.known) + len(chunks) > KNOWN_CHUNKS:
-            self.known.clear()
-        new = {chunk: self.words(chunk) for chunk in chunks if chunk not in self.known}
+        new = {chunk: self.words(chunk) for chunk in self.known.unknown(chunks)}
         by_width: dict[int, list[bytes]] = {}
         for word in {w for words in new.values() for w in words}:
             by_width.setdefault(max(2, 1 << (len(word) - 1).bit_length()), []).append(word)

@@ -22,7 +22,7 @@ from probe_analytics.llm.samples import at_most_of_each
 LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 #: Chunks kept with their scores inside a worker.
-KNOWN_CHUNKS = 300_000
+KNOWN_CHUNKS = 100_000
 LONGEST_GRAM = 5
 
 
