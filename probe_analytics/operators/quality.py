@@ -109,26 +109,32 @@ def monitor_sessions(
     )
 
 
-def failure_phrase_counts(log_lines: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Per target: lost probes broken down by the failure phrase that reported them.
+PHRASE_NAMES = ["no_answer", "host_unreachable", "network_unreachable", "no_route"]
+PHRASE_COLUMNS = ["failures", *PHRASE_NAMES, "both_flags"]
 
-    Output: target, failures, no_answer, host_unreachable, network_unreachable, no_route, both_flags.
+
+def phrase_flags(log_lines: DataFrame) -> DataFrame:
+    """Per line, whether it is a lost probe, which phrases say so, and whether it also is a reply.
+
+    Output: target, seq and the flags in PHRASE_COLUMNS.
     """
-    names = ["no_answer", "host_unreachable", "network_unreachable", "no_route"]
-    facts = log_lines.select(
+    lost = P.is_failure("line")
+    return log_lines.select(
         "target",
         "seq",
-        F.lit(None).cast("string").alias("ts"),
-        P.is_failure("line").alias("is_failure"),
-        P.is_success("line").alias("is_success"),
-        *[P.has_phrase(phrase, "line").alias(name) for name, phrase in zip(names, P.FAILURE_PHRASES)],
-    )
-    rows = chunked_distinct(facts, chunk_width)
-    counted = rows.groupBy("target").agg(
-        F.sum(F.col("is_failure").cast("long")).alias("failures"),
-        *[F.sum(F.col(n).cast("long")).alias(n) for n in names],
-        F.sum((F.col("is_failure") & F.col("is_success")).cast("long")).alias("both_flags"),
+        lost.alias("failures"),
+        *[P.has_phrase(phrase, "line").alias(name) for name, phrase in zip(PHRASE_NAMES, P.FAILURE_PHRASES)],
+        (lost & P.is_success("line")).alias("both_flags"),
     )
+
+
+def failure_phrase_counts(log_lines: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Per target: lost probes broken down by the failure phrase that reported them.
+
+    Output: target, failures, no_answer, host_unreachable, network_unreachable, no_route, both_flags.
+    """
+    rows = chunked_distinct(phrase_flags(log_lines), chunk_width)
+    counted = rows.groupBy("target").agg(*[F.sum(F.col(c).cast("long")).alias(c) for c in PHRASE_COLUMNS])
     return counted.where(F.col("failures") > 0)
 
 

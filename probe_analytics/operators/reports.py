@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from ..functions.text import outage_line, period_line, total_line
 from .availability import counts_to_totals

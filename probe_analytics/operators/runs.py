@@ -210,33 +210,31 @@ def end_state(annotated: DataFrame) -> DataFrame:
     )
 
 
-def continue_detection(
+def _state_before(state: DataFrame) -> DataFrame:
+    return state.select(
+        "target", F.col("run_id").alias("_run0"), F.col("last_ts").alias("_ts0"),
+        F.col("open_fails").alias("_fails0"), F.col("open_start_ts").alias("_start0"),
+    )
+
+
+def continue_lines(
     new_flags: DataFrame,
     state: DataFrame,
-    min_fails: int = DEFAULT_MIN_FAILS,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
     block_width: int = DEFAULT_BLOCK_WIDTH,
-) -> tuple[DataFrame, DataFrame]:
-    """Detect outages in lines that follow already processed logs, from their end state only.
+) -> DataFrame:
+    """Annotate lines that follow already processed logs, from their end state only.
 
     `new_flags` are flag rows of new lines (target, seq, ts, is_failure, is_success); lines at
-    or below a target's `last_seq` are ignored. Run numbers continue from the state, the
-    carried stamp fills lines before the first new stamp, and the unfinished run of the state
-    is extended (or closed) by the new lines. Cost grows with the new lines, not the history.
-
-    Returns (outages that are new or changed, the new end state).
+    or below a target's `last_seq` are ignored. Run numbers continue from the state, and the
+    carried stamp fills lines before the first new stamp.
     """
-    check_min_fails(min_fails)
     seen = state.select("target", F.col("last_seq").alias("_seen"))
     fresh = new_flags.join(seen, "target", "left").where(
         F.col("_seen").isNull() | (F.col("seq") > F.col("_seen"))
     ).drop("_seen")
     lines = annotate_lines(fresh, chunk_width, block_width)
-    prior = state.select(
-        "target", F.col("run_id").alias("_run0"), F.col("last_ts").alias("_ts0"),
-        F.col("open_fails").alias("_fails0"), F.col("open_start_ts").alias("_start0"),
-    )
-    lines = lines.join(prior, "target", "left").select(
+    return lines.join(_state_before(state), "target", "left").select(
         "target", "seq", "ts", "is_failure", "is_success", "recovery",
         (F.coalesce(F.col("_run0"), F.lit(0)) + F.col("run_id")).alias("run_id"),
         F.coalesce(F.col("effective_ts"), F.col("_ts0")).alias("effective_ts"),
@@ -244,6 +242,29 @@ def continue_detection(
             "closes_run"
         ),
     )
+
+
+def continue_detection(
+    new_flags: DataFrame,
+    state: DataFrame,
+    min_fails: int = DEFAULT_MIN_FAILS,
+    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+) -> tuple[DataFrame, DataFrame]:
+    """Detect outages in lines that follow already processed logs (see `continue_lines`).
+
+    The unfinished run of the state is extended (or closed) by the new lines. Cost grows with the
+    new lines, not the history. Returns (outages that are new or changed, the new end state).
+    """
+    return outages_in_continuation(continue_lines(new_flags, state, chunk_width, block_width), state, min_fails)
+
+
+def outages_in_continuation(
+    lines: DataFrame, state: DataFrame, min_fails: int = DEFAULT_MIN_FAILS
+) -> tuple[DataFrame, DataFrame]:
+    """As `continue_detection`, from the result of `continue_lines`."""
+    check_min_fails(min_fails)
+    prior = _state_before(state)
     pieces = failure_runs_from_lines(lines)
     merged = pieces.join(prior, (pieces["target"] == prior["target"]) & (pieces["run_id"] == prior["_run0"]), "left")
     continues = F.col("_run0").isNotNull() & (F.col("_fails0") > 0)
@@ -291,6 +312,29 @@ def continue_detection(
     return changes, untouched.unionByName(grown.select(*STATE_COLUMNS))
 
 
+def alerts_in_continuation(lines: DataFrame, state: DataFrame, min_fails: int = DEFAULT_MIN_FAILS) -> DataFrame:
+    """Runs that became outages within `lines` (from `continue_lines`), at the line that made them one.
+
+    Output: target, run_id, start_ts, alert_seq, alert_ts. Each task passes on the first
+    `min_fails` lost probes of a run at most, however long the run is.
+    """
+    check_min_fails(min_fails)
+    in_run = Window.partitionBy("target", "run_id").orderBy("seq")
+    lost = lines.where("is_failure").select("target", "run_id", "seq", "effective_ts", F.row_number().over(in_run).alias("nth"))
+    prior = state.where("open_fails > 0").select("target", "run_id", "open_fails", "open_start_ts")
+    first = lost.where(F.col("nth") <= min_fails).join(prior, ["target", "run_id"], "left")
+    alerting = F.col("nth") + F.coalesce("open_fails", F.lit(0)) == min_fails
+    found = first.groupBy("target", "run_id").agg(
+        F.max("open_fails").alias("open_fails"),
+        F.max("open_start_ts").alias("open_start_ts"),
+        F.max(F.when(F.col("nth") == 1, F.col("effective_ts"))).alias("first_ts"),
+        F.max(F.when(alerting, F.col("seq"))).alias("alert_seq"),
+        F.max(F.when(alerting, F.col("effective_ts"))).alias("alert_ts"),
+    )
+    start = F.when(F.col("open_fails").isNotNull(), F.col("open_start_ts")).otherwise(F.col("first_ts"))
+    return found.where("alert_seq IS NOT NULL").select("target", "run_id", start.alias("start_ts"), "alert_seq", "alert_ts")
+
+
 LINE_COUNT_COLUMNS = ["lines", "ok", "lost", "recoveries", "first_seq", "last_seq", "first_ts", "last_ts"]
 
 

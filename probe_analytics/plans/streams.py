@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.lines import probe_flags
-from ..operators.periods import outages_by_period
 from ..sources.ingest import LOG_SCHEMA
 from ..sources.sinks import fresh_path
 from ..sources.tables import PROBE_LOG, PROBE_OUTPUT, probe_log, table_path
+from ..streaming import live as tables
 from ..streaming import outages as live
 from .sql import RUNS_CTE, with_ctes
 
@@ -40,19 +40,33 @@ def _flags(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return live.stored_flags(spark, f"{run}/flags")
 
 
+def _followed(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Read the log as a stream into live outage tables; returns their folder."""
+    folder = fresh_path(spark, name)
+    tables.follow_outages(stream_table(spark, base_dir, PROBE_LOG, LOG_SCHEMA), folder).awaitTermination()
+    return folder
+
+
 def stream_outages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outages of the log read as a stream, in whatever order and batches its lines come."""
-    return live.outages_so_far(_flags(spark, base_dir, "stream_outages"))
+    """Outages detected while the log is read as a stream, in whatever order and batches its lines come."""
+    return tables.outages_now(spark, _followed(spark, base_dir, "stream_outages"))
 
 
 def stream_outage_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts raised at the third lost probe in a row, once per outage."""
-    return live.alerts_so_far(_flags(spark, base_dir, "stream_outage_alerts"))
+    return tables.alerts_now(spark, _followed(spark, base_dir, "stream_outage_alerts"))
 
 
 def stream_open_outages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live view of targets that are down right now."""
-    return live.down_so_far(_flags(spark, base_dir, "stream_open_outages"))
+    return tables.down_now(spark, _followed(spark, base_dir, "stream_open_outages"))
+
+
+def stream_failure_phrase_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running counts of lost probes per target and failure phrase, to see one kind of failure turn into another."""
+    folder = fresh_path(spark, "stream_failure_phrase_counts")
+    tables.follow_phrases(stream_table(spark, base_dir, PROBE_LOG, LOG_SCHEMA), folder).awaitTermination()
+    return tables.phrases_now(spark, folder)
 
 
 def stream_availability_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +76,7 @@ def stream_availability_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_hourly_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live hourly outage buckets per target."""
-    return outages_by_period(live.outages_so_far(_flags(spark, base_dir, "stream_hourly_periods")), "hour").select(
+    return tables.hourly_now(spark, _followed(spark, base_dir, "stream_hourly_periods")).select(
         "target", "period", "outages", "total_fails", "first_run_id", "availability_pct"
     )
 
@@ -85,13 +99,12 @@ def stream_stamp_probe_output(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_refresh_outages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outages of the stored log together with raw monitor output read as a stream."""
-    run = fresh_path(spark, "stream_refresh_outages")
+    """Outages of the stored log, kept current with raw monitor output read as a stream."""
+    folder = fresh_path(spark, "stream_refresh_outages")
+    tables.update_outages(probe_flags(probe_log(spark, base_dir)), folder, tables.HISTORY)
     raw = stream_table(spark, base_dir, PROBE_OUTPUT, live.RAW_OUTPUT_SCHEMA)
-    live.keep_flags(live.stamped_stream(raw), f"{run}/flags", f"{run}/checkpoint").awaitTermination()
-    logged = probe_flags(probe_log(spark, base_dir))
-    fresh = live.stored_flags(spark, f"{run}/flags").join(logged.select("target", "seq"), ["target", "seq"], "left_anti")
-    return live.outages_so_far(logged.select(*fresh.columns).unionByName(fresh))
+    tables.follow_outages(live.stamped_stream(raw), folder).awaitTermination()
+    return tables.outages_now(spark, folder)
 
 
 ALERTS_SQL = with_ctes(RUNS_CTE) + """,

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .batches import ensure_table, not_stored, path_exists, read_ranges, write_ranges
+
 LOG_COLUMNS = ["target", "seq", "line"]
 
 
@@ -44,36 +46,46 @@ def quarantined(raw: DataFrame) -> DataFrame:
 LOG_SCHEMA = "target string, seq bigint, line string"
 
 
-def ensure_table(spark: SparkSession, path: str, schema: str = LOG_SCHEMA) -> None:
-    """Create an empty Parquet table folder if there is none yet (appending nothing)."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-
-
 def read_log(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """A log stored in several Parquet locations (the original table and appended batches)."""
     parts = [spark.read.schema(LOG_SCHEMA).parquet(p).select(*LOG_COLUMNS) for p in paths]
     return reduce(DataFrame.unionByName, parts)
 
 
+def log_ranges(spark: SparkSession, log_paths: Sequence[str], append_to: str, but: str) -> DataFrame:
+    """What each file of the log holds (see `batches`), without the appended batch `but`.
+
+    Tables in `log_paths` are indexed when they are first asked for; they don't change afterwards.
+    """
+    folder = index_folder(append_to)
+    for path in log_paths:
+        name = f"stored-{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+        if not path_exists(spark, f"{folder}/ranges/batch={name}/_SUCCESS"):
+            write_ranges(spark, path, folder, name)
+    return read_ranges(spark, folder, but)
+
+
+def index_folder(append_to: str) -> str:
+    """Where the index of a log's batches lies: beside them, so that it isn't read as a part of the log."""
+    return f"{append_to.rstrip('/')}-index"
+
+
 def append_new_lines(lines: DataFrame, log_paths: Sequence[str], append_to: str, batch: str | None = None) -> DataFrame:
     """Append the lines whose `(target, seq)` is not yet in the log; return the appended batch.
 
     The log is every location in `log_paths` plus `append_to`; new lines are written once, as
-    a new batch folder under `append_to`, and the batch is returned as read back. A batch with a
-    name can be replayed after a failure: it replaces what its first attempt appended, and what
-    that was doesn't count as stored.
+    a new batch folder under `append_to`, and the batch is returned as read back. Only those files
+    of the log are read that can hold one of the lines. A batch with a name can be replayed after
+    a failure: it replaces what its first attempt appended, and what that was doesn't count as stored.
     """
     spark = lines.sparkSession
-    ensure_table(spark, f"{append_to.rstrip('/')}/batch=start")
+    ensure_table(spark, f"{append_to.rstrip('/')}/batch=start", LOG_SCHEMA)
     name = batch or uuid.uuid4().hex
-    appended = spark.read.schema(LOG_SCHEMA + ", batch string").parquet(append_to).where(F.col("batch") != name)
-    stored = appended.select(*LOG_COLUMNS)
-    if log_paths:
-        stored = stored.unionByName(read_log(spark, log_paths))
-    stored = stored.select("target", "seq")
-    fresh = lines.select(*LOG_COLUMNS).dropDuplicates(["target", "seq"]).join(stored, ["target", "seq"], "left_anti")
+    ranges = log_ranges(spark, log_paths, append_to, but=name)
+    fresh = not_stored(lines.select(*LOG_COLUMNS).dropDuplicates(["target", "seq"]), ranges)
     path = f"{append_to.rstrip('/')}/batch={name}"
     fresh.write.mode("overwrite" if batch else "errorifexists").parquet(path)
+    write_ranges(spark, path, index_folder(append_to), name)
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 

@@ -9,7 +9,7 @@ the latest version of each row from that folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -19,8 +19,9 @@ from ..operators.lines import probe_flags
 from ..operators.periods import outages_by_period
 from ..operators.reports import summary_lines
 from ..operators.runs import DEFAULT_CHUNK_WIDTH, DEFAULT_MIN_FAILS, OUTAGE_COLUMNS, annotate_lines, check_min_fails, chunked_distinct
-from ..operators.runs import end_state, failure_runs_from_lines, last_in_order
-from ..sources.ingest import LOG_SCHEMA, ensure_table, ingest_output, read_log, stamp_lines
+from ..operators.runs import failure_runs_from_lines, last_in_order
+from ..sources.batches import ensure_table
+from ..sources.ingest import LOG_SCHEMA, ingest_output, read_log, stamp_lines
 from .detector import EVENT_SCHEMA, SEED_COLUMNS, STATE_SCHEMA, detector
 
 EVENTS_READ_SCHEMA = EVENT_SCHEMA + ", batch_id long"
@@ -134,26 +135,6 @@ def outages_so_far(flags: DataFrame) -> DataFrame:
     return failure_runs_from_lines(annotate_lines(flags)).where(F.col("fails") >= DEFAULT_MIN_FAILS).select(*OUTAGE_COLUMNS)
 
 
-def alerts_so_far(flags: DataFrame) -> DataFrame:
-    """One alert per outage: the seq and carried stamp of the lost probe that made it one."""
-    in_run = Window.partitionBy("target", "run_id").orderBy("seq")
-    lost = annotate_lines(flags).where("is_failure").select("target", "run_id", "seq", "effective_ts", F.row_number().over(in_run).alias("nth"))
-    # so few lost probes of each run leave the tasks that find them
-    first = lost.where(F.col("nth") <= DEFAULT_MIN_FAILS).groupBy("target", "run_id").agg(
-        F.max(F.when(F.col("nth") == 1, F.col("effective_ts"))).alias("start_ts"),
-        F.max(F.when(F.col("nth") == DEFAULT_MIN_FAILS, F.col("seq"))).alias("alert_seq"),
-        F.max(F.when(F.col("nth") == DEFAULT_MIN_FAILS, F.col("effective_ts"))).alias("alert_ts"),
-    )
-    return first.where("alert_seq IS NOT NULL")
-
-
-def down_so_far(flags: DataFrame) -> DataFrame:
-    """Targets whose latest run is long enough and not recovered."""
-    return end_state(annotate_lines(flags)).where(F.col("open_fails") >= DEFAULT_MIN_FAILS).select(
-        "target", "run_id", F.col("open_start_ts").alias("start_ts"), F.col("open_fails").alias("fails"), "last_ts"
-    )
-
-
 def hourly_report_so_far(flags: DataFrame) -> DataFrame:
     """The hourly summary report of all lines so far."""
     return summary_lines(outages_by_period(outages_so_far(flags), "hour"), totals_so_far(flags))
