@@ -79,3 +79,24 @@ def coarse_report(
     periods = outages_by_period(outages, granularity)
     totals = counts_to_totals(counts)
     return summary_lines(periods, totals)
+
+
+TOTAL = "total"
+
+
+def summary_texts(periods: DataFrame, totals: DataFrame) -> DataFrame:
+    """The lines of `summary_lines` by what they are about: target, period (`total` for the last), text."""
+    pct = "availability_pct" if "availability_pct" in periods.columns else None
+    lines = periods.select("target", "period", period_line("period", "outages", "total_fails", pct).alias("text"))
+    return lines.unionByName(
+        totals.select("target", F.lit(TOTAL).alias("period"), total_line("ok", "lost", "availability_pct", "downtime").alias("text"))
+    )
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed between two results of `summary_texts`: target, period, old_text, new_text.
+
+    A text is NULL where the report has no such line.
+    """
+    both = old.withColumnRenamed("text", "old_text").join(new.withColumnRenamed("text", "new_text"), ["target", "period"], "full")
+    return both.where(~F.col("old_text").eqNullSafe(F.col("new_text")))

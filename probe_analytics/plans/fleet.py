@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import availability as avail
 from ..operators import fleet as fleet_ops
 from ..operators import runs as run_ops
+from ..operators import sweep
 from ..sources.tables import probe_log
 from .sql import RUNS_CTE, TOTALS_CTE, PARSED_LINES_CTE, with_ctes
 
@@ -284,3 +285,24 @@ paired AS (
 SELECT target, run_id, start_ts, prev_start_ts,
   (epoch({_REAL_TIME.format(c='start_ts')}) - epoch({_REAL_TIME.format(c='prev_start_ts')}))::BIGINT AS seconds_since_prev
 FROM paired"""
+
+
+def targets_down_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many targets are down at once: many together hint at the monitor's own connection."""
+    runs, counts = run_ops.runs_and_line_counts(probe_log(spark, base_dir))
+    outages = runs.where("fails >= 3").join(counts.select("target", "last_ts"), "target")
+    end = F.when(F.col("is_open"), F.col("last_ts")).otherwise(F.col("end_ts"))
+    return sweep.targets_down_over_time(outages.select("target", "start_ts", end.alias("end_ts")))
+
+
+TARGETS_DOWN_SQL = with_ctes(RUNS_CTE) + """,
+spans AS (
+  SELECT target, start_ts, CASE WHEN is_open THEN last_ts ELSE end_ts END AS end_ts
+  FROM outages JOIN (SELECT target, last(effective_ts ORDER BY seq) AS last_ts FROM filled GROUP BY target) USING (target)
+),
+stamps AS (SELECT start_ts AS ts FROM spans WHERE start_ts < end_ts UNION SELECT end_ts FROM spans WHERE start_ts < end_ts),
+counted AS (
+  SELECT ts, (SELECT count(DISTINCT target) FROM spans WHERE start_ts <= ts AND ts < end_ts)::BIGINT AS targets_down FROM stamps
+)
+SELECT ts, targets_down FROM counted
+QUALIFY targets_down <> coalesce(lag(targets_down) OVER (ORDER BY ts), 0)"""

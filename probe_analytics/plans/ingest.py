@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import runs as run_ops
+from ..operators.availability import counts_to_totals
 from ..operators.lines import probe_flags
+from ..operators.periods import outages_by_period
+from ..operators.reports import report_changes, summary_lines, summary_texts
 from ..operators.runs import OUTAGE_COLUMNS
-from ..sources.ingest import ingest, ingest_output, read_log
-from ..sources.sinks import cut_lineage, fresh_path, write_table
+from ..sources.ingest import LOG_COLUMNS, LOG_SCHEMA, ingest, ingest_output, read_log
+from ..sources.sinks import cut_lineage, fresh_path, write_table, write_text_reports
 from ..sources.tables import PROBE_LOG, probe_output, table_path
 from .sql import RUNS_CTE, with_ctes
 
@@ -95,6 +98,40 @@ def refresh_outages_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
+def reissue_daily_reports(spark: SparkSession, log_paths: list, raw_output: DataFrame, folder: str, version: int) -> DataFrame:
+    """Append newly stamped output to the log and tell which lines of the daily reports differ by it.
+
+    Only targets with new lines are looked at, and the whole new report of each target with a
+    changed line is written under `folder/reports`. A run that is repeated with its `version`
+    replaces what it had written. Output: target, period, old_text, new_text.
+    """
+    name = f"v{version}"
+    _, appended = ingest(
+        raw_output, log_paths, append_to=f"{folder}/log", echo_to=f"{folder}/echo/{name}",
+        quarantine_to=f"{folder}/quarantine/{name}", mode="overwrite", batch=name,
+    )
+    touched = cut_lineage(appended.select("target").distinct())
+    earlier = spark.read.schema(LOG_SCHEMA + ", batch string").parquet(f"{folder}/log").where(F.col("batch") != name)
+    old_log = read_log(spark, log_paths).unionByName(earlier.select(*LOG_COLUMNS)).join(touched, "target", "left_semi")
+
+    def summary(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+        runs, counts = run_ops.runs_and_line_counts(log)
+        return outages_by_period(runs.where("fails >= 3"), "day"), counts_to_totals(counts)
+
+    old, new = summary(old_log), summary(old_log.unionByName(appended))
+    changes = write_table(report_changes(summary_texts(*old), summary_texts(*new)), "changes", f"{folder}/changes/{name}", mode="overwrite")
+    changed = changes.select("target").distinct()
+    whole = summary_lines(*[part.join(changed, "target", "left_semi") for part in new])
+    write_text_reports(whole, "target", f"{folder}/reports/{name}", mode="overwrite")
+    return changes
+
+
+def refresh_daily_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add new monitor output to the log and reissue the daily reports: new, changed and gone lines."""
+    folder = fresh_path(spark, "refresh_daily_reports")
+    return reissue_daily_reports(spark, [table_path(base_dir, PROBE_LOG)], probe_output(spark, base_dir), folder, 1)
+
+
 REFRESHED_OUTAGES_SQL = with_ctes(
     RUNS_CTE.replace(
         "SELECT DISTINCT target, seq, coalesce(line, '') AS line FROM probe_log",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import availability as avail
-from ..operators import quality
+from ..operators import quality, replies
 from ..operators import runs as run_ops
 from ..sources.tables import probe_log, probe_output
 from ..sources.sinks import write_table
@@ -191,3 +191,34 @@ def compact_probe_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 COMPACT_LOG_SQL = "SELECT DISTINCT target, seq, line FROM probe_log"
+
+
+def round_trip_times_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Round-trip times of answered probes per target and hour, to see a connection getting slower."""
+    return replies.round_trip_times_by_hour(probe_log(spark, base_dir))
+
+
+ROUND_TRIPS_SQL = with_ctes(RUNS_CTE) + r""",
+timed AS (
+  SELECT target, coalesce(substr(effective_ts, 1, 13), 'unknown') AS hour,
+    nullif(regexp_extract(line, ' time=([0-9]+(\.[0-9]+)?) ms', 1), '')::DOUBLE AS rtt
+  FROM filled WHERE is_success
+)
+SELECT target, hour, count(*)::BIGINT AS replies, avg(rtt) AS mean_ms,
+  list_sort(list(rtt))[(count(*) * 50 + 99) // 100] AS median_ms, list_sort(list(rtt))[(count(*) * 95 + 99) // 100] AS p95_ms, max(rtt) AS max_ms
+FROM timed WHERE rtt IS NOT NULL GROUP BY target, hour"""
+
+
+def unrecognised_message_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that count neither as lost nor as received, to find what outage detection misses."""
+    return replies.message_patterns(probe_log(spark, base_dir))
+
+
+MESSAGE_PATTERNS_SQL = with_ctes(PARSED_LINES_CTE) + r""",
+messages AS (
+  SELECT target, regexp_replace(CASE WHEN ts IS NOT NULL AND starts_with(line, '[' || ts || '] ') THEN substr(line, 23) ELSE line END, '\r$', '') AS message
+  FROM classified WHERE status = 'other'
+)
+SELECT list_aggregate(list_transform(string_split(message, ' '), lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '#' ELSE w END), 'string_agg', ' ') AS pattern,
+  count(*)::BIGINT AS lines, count(DISTINCT target)::BIGINT AS targets, min(message) AS example
+FROM messages GROUP BY pattern"""

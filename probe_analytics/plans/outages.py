@@ -7,6 +7,8 @@ SQL over the stored tables; the test suite compares the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ..operators import lines as lines_ops
 from ..operators import periods as period_ops
 from ..operators import reports as report_ops
 from ..operators import runs as run_ops
+from ..sources.logfiles import read_log_files, read_named_log_files
 from ..sources.sinks import cut_lineage, fresh_path, write_text_reports
 from ..sources.tables import probe_log
 from .sql import RUNS_CTE, TOTALS_CTE, PARSED_LINES_CTE, with_ctes
@@ -172,3 +175,20 @@ def single_target_report(spark: SparkSession, base_dir: str) -> DataFrame:
 BUSIEST_TARGET_SUMMARY_SQL = (
     f"SELECT line_no, text FROM ({DAILY_SUMMARY_SQL}) WHERE target = '{BUSIEST_TARGET}'"
 )
+
+
+def daily_reports_of_files(spark: SparkSession, folder: str | None, targets: dict[str, str], reports_to: str) -> DataFrame:
+    """Daily reports straight from text logs, also written as one text output per target.
+
+    Logs are the files `ping-<target>.log` in `folder` and those in `targets`, which names the
+    target of each path. A missing file stops the job before it writes anything. Output: target,
+    line_no, text.
+    """
+    logs = [read_named_log_files(spark, targets)] if targets else []
+    if folder is not None:
+        logs.append(read_log_files(spark, folder))
+    if not logs:
+        raise ValueError("name a folder or files to report on")
+    report = cut_lineage(report_ops.coarse_report(reduce(DataFrame.unionByName, logs), min_fails=3, granularity="day"))
+    write_text_reports(report, "target", reports_to)
+    return report

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.scan import exclusive_prefix
+from .batches import path_exists
 
 LOG_GLOB = "ping-*.log"
 BYTE_ORDER_MARK = "﻿"
@@ -36,11 +37,11 @@ def _decoded_target(file_name):
     return F.replace(F.replace(inner, F.lit("%3A"), F.lit(":")), F.lit("%25"), F.lit("%"))
 
 
-def read_log_files(spark: SparkSession, folder: str, pattern: str = LOG_GLOB) -> DataFrame:
-    """All `ping-<target>.log` files of a folder as (target, seq, line), seq = 1-based line position."""
+def _numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Columns path, file_name, seq (1-based line position in the file), line of text files."""
     raw = (
         spark.read.option("lineSep", "\n")
-        .text(f"{folder.rstrip('/')}/{pattern}")
+        .text(list(paths))
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("path"),
@@ -69,4 +70,24 @@ def read_log_files(spark: SparkSession, folder: str, pattern: str = LOG_GLOB) ->
         (F.col("split") == 0) & (F.col("row_id") == F.col("first_row")) & F.col("has_mark"),
         F.concat(F.lit(BYTE_ORDER_MARK), F.col("line")),
     ).otherwise(F.col("line"))
-    return rows.select(_decoded_target(F.col("file_name")).alias("target"), seq, line.alias("line"))
+    return rows.select("path", "file_name", seq, line.alias("line"))
+
+
+def read_log_files(spark: SparkSession, folder: str, pattern: str = LOG_GLOB) -> DataFrame:
+    """All `ping-<target>.log` files of a folder as (target, seq, line), seq = 1-based line position."""
+    lines = _numbered_lines(spark, f"{folder.rstrip('/')}/{pattern}")
+    return lines.select(_decoded_target(F.col("file_name")).alias("target"), "seq", "line")
+
+
+def read_named_log_files(spark: SparkSession, targets: dict[str, str]) -> DataFrame:
+    """Log files of any name as (target, seq, line); `targets` gives each path's target.
+
+    Raises FileNotFoundError, before anything is read, when a file is missing.
+    """
+    if missing := [path for path in targets if not path_exists(spark, path)]:
+        raise FileNotFoundError(f"no such log file: {', '.join(missing)}")
+    # without scheme and host, which a given path may leave out
+    plain = {spark._jvm.org.apache.hadoop.fs.Path(path).toUri().getPath(): target for path, target in targets.items()}
+    names = F.broadcast(spark.createDataFrame([*plain.items()], "plain string, target string"))
+    path = F.url_decode(F.regexp_replace(F.regexp_replace("path", r"^[a-zA-Z][^:/]*:(//[^/]*)?", ""), r"\+", "%2B"))
+    return _numbered_lines(spark, *targets).withColumn("plain", path).join(names, "plain").select("target", "seq", "line")

@@ -49,7 +49,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_text_reports(report: DataFrame, key: str, folder: str) -> None:
+def write_text_reports(report: DataFrame, key: str, folder: str, mode: str = "errorifexists") -> None:
     """Write each report (rows of one `key`) as its own text output, lines in `line_no` order.
 
     Every key gets a folder `<key>=<value>` of text files; range partitioning on
@@ -60,7 +60,7 @@ def write_text_reports(report: DataFrame, key: str, folder: str) -> None:
         report.repartitionByRange(key, "line_no")
         .sortWithinPartitions(key, "line_no")
         .select(key, "text")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy(key)
         .text(folder)
     )

@@ -12,6 +12,7 @@ PROBE_LOG = "probe_log"
 PROBE_OUTPUT = "probe_output"
 OUTAGE_RECORDS = "outage_records"
 REPORT_REQUESTS = "report_requests"
+WINDOW_REQUESTS = "window_requests"
 
 
 def table_path(base_dir: str, name: str) -> str:

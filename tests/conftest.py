@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("probe_log", "probe_output", "outage_records", "report_requests")
+TABLES = ("probe_log", "probe_output", "outage_records", "report_requests", "window_requests")
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +29,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="probe-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="probe-tests-"))
     yield session
 
 

@@ -40,7 +40,10 @@ PAIRS = [
     (fleet.incident_clusters, fleet.INCIDENTS_SQL),
     (fleet.anomalous_loss_hours, fleet.ANOMALOUS_HOURS_SQL),
     (fleet.time_between_outages, fleet.TIME_BETWEEN_SQL),
+    (fleet.targets_down_over_time, fleet.TARGETS_DOWN_SQL),
     (logs.log_quality_profile, logs.LOG_QUALITY_SQL),
+    (logs.round_trip_times_by_hour, logs.ROUND_TRIPS_SQL),
+    (logs.unrecognised_message_patterns, logs.MESSAGE_PATTERNS_SQL),
     (logs.timestamp_regressions, logs.REGRESSIONS_SQL),
     (logs.monitor_sessions, logs.SESSIONS_SQL),
     (logs.failure_phrase_counts, logs.PHRASES_SQL),
@@ -56,12 +59,14 @@ PAIRS = [
     (archive.archived_vs_detected_outages, archive.RECONCILE_SQL),
     (archive.outage_report_window, archive.REPORT_WINDOW_SQL),
     (requests.validate_report_requests, requests.VALIDATE_REQUESTS_SQL),
+    (requests.outage_report_by_request_window, requests.WINDOW_REPORTS_SQL),
     (ingest.stamp_probe_output, ingest.STAMPED_SQL),
     (ingest.refresh_outages_table, ingest.REFRESHED_OUTAGES_SQL),
     (streams.stream_outages, outages.OUTAGES_SQL),
     (streams.stream_outage_alerts, streams.ALERTS_SQL),
     (streams.stream_open_outages, fleet.OPEN_OUTAGES_SQL),
     (streams.stream_availability_totals, outages.AVAILABILITY_TOTALS_SQL),
+    (streams.stream_failure_phrase_counts, logs.PHRASES_SQL),
     (streams.stream_hourly_periods, outages.HOURLY_BUCKETS_SQL),
     (streams.stream_coarse_report_hour, outages.HOURLY_SUMMARY_SQL),
     (streams.stream_stamp_probe_output, ingest.STAMPED_SQL),
@@ -74,7 +79,8 @@ ODD = {
     outages.coarse_report_day, outages.outage_report, fleet.co_outage_pairs, fleet.incident_clusters,
     logs.log_quality_profile, logs.monitor_sessions, logs.timestamp_regressions, logs.late_arrivals,
     archive.archived_vs_detected_outages, ingest.refresh_outages_table, streams.stream_outages,
-    streams.stream_refresh_outages,
+    streams.stream_refresh_outages, fleet.targets_down_over_time, logs.round_trip_times_by_hour,
+    logs.unrecognised_message_patterns, requests.outage_report_by_request_window,
 }
 
 
