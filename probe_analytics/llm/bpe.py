@@ -32,6 +32,8 @@ SPACES = r"\t-\r\x20\x85\xa0  -     　"
 WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+"
 #: Chunks in each half of a worker's store, about 200 bytes each with their ids.
 KNOWN_CHUNKS = 150_000
+#: Bytes of text that are encoded together.
+ENCODED_BYTES = 1 << 20
 #: Leaves of the segment trees that are merged together.
 TREE_LEAVES = 1 << 16
 NO_PAIR = np.iinfo(np.int64).max
@@ -209,7 +211,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
         for batch in batches:
-            for block in text_blocks(batch, text_column):
+            for block in text_blocks(batch, text_column, ENCODED_BYTES):
                 ids = codec.encode(texts_of(block, text_column))
                 yield pa.RecordBatch.from_arrays([block.column(id_column), pa.array(ids, pa.binary())], [id_column, "ids"])
 

@@ -138,7 +138,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))  # one row for each file
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return files.join(starts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), F.col("n_tokens").cast("bigint").alias("n_tokens"), "ids")
+    return files.join(F.broadcast(starts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), F.col("n_tokens").cast("bigint").alias("n_tokens"), "ids")
 
 
 def id_checksums(tokens: DataFrame) -> DataFrame:
