@@ -9,6 +9,9 @@ share an id are several. Rows without an id leave at the first stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +28,32 @@ from probe_analytics.sources.tables import read_table
 LEAST_CERTAIN = 0.5
 
 
+#: What the stages read of documents; other columns go along, whatever their names.
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Packs the columns that a stage doesn't read into one, so none clashes with the stage's own."""
+
+    @wraps(stage)
+    def run_packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in DOCUMENT_COLUMNS]
+        if not others:
+            return stage(spark, docs, folder)
+        packed = docs.select(*[c for c in docs.columns if c in DOCUMENT_COLUMNS], F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns"))
+        found = stage(spark, packed, folder)
+        return found.select(*[F.col(f"other_columns.`{c}`").alias(c) if c in others else c for c in docs.columns])
+
+    return run_packed
+
+
 def text_key() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")), 256)
 
 
+@keeps_columns
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that can be told; `lang` becomes the language found."""
     keyed = docs.withColumn("text_sha256", text_key())
@@ -38,6 +63,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return keyed.join(found, ["doc_id", "text_sha256"]).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+@keeps_columns
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, and one row of each document."""
     key = ["doc_id", "text_sha256"]
@@ -48,6 +74,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return once.unionByName(repeated).select(docs.columns)
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
     texts = docs.select("doc_id", text_key().alias("text_sha256")).groupBy("doc_id").agg(F.min("text_sha256").alias("first_text"), F.count("*").alias("n"))
@@ -59,6 +86,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return named.join(kept, "near_id", "left_semi").select(docs.columns)
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents mixed to the target weights, none of them twice."""
     return mix_documents(docs, most_epochs=1).select(docs.columns)
