@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from probe_analytics.plans import archive, fleet, ingest, logs, outages, requests, streams
+from probe_analytics.plans import archive, fleet, hindsight, ingest, logs, outages, requests, streams
 
 PAIRS = [
     (outages.parse_log_lines, outages.PARSED_LINES_SQL),
@@ -41,6 +41,9 @@ PAIRS = [
     (fleet.anomalous_loss_hours, fleet.ANOMALOUS_HOURS_SQL),
     (fleet.time_between_outages, fleet.TIME_BETWEEN_SQL),
     (fleet.targets_down_over_time, fleet.TARGETS_DOWN_SQL),
+    (hindsight.outage_survival, hindsight.SURVIVAL_SQL),
+    (hindsight.down_at_request, hindsight.DOWN_AT_REQUEST_SQL),
+    (hindsight.loss_rate_change_points, hindsight.CHANGE_POINTS_SQL),
     (logs.log_quality_profile, logs.LOG_QUALITY_SQL),
     (logs.round_trip_times_by_hour, logs.ROUND_TRIPS_SQL),
     (logs.unrecognised_message_patterns, logs.MESSAGE_PATTERNS_SQL),
@@ -80,7 +83,8 @@ ODD = {
     logs.log_quality_profile, logs.monitor_sessions, logs.timestamp_regressions, logs.late_arrivals,
     archive.archived_vs_detected_outages, ingest.refresh_outages_table, streams.stream_outages,
     streams.stream_refresh_outages, fleet.targets_down_over_time, logs.round_trip_times_by_hour,
-    logs.unrecognised_message_patterns, requests.outage_report_by_request_window,
+    logs.unrecognised_message_patterns, requests.outage_report_by_request_window, hindsight.down_at_request,
+    hindsight.loss_rate_change_points,
 }
 
 
