@@ -15,7 +15,8 @@ from .runs import DEFAULT_BLOCK_WIDTH, DEFAULT_CHUNK_WIDTH, annotate_lines
 
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+# The standard deviation; counts are then within 2% for all practical purposes.
+DISTINCT_RSD = 0.004
 
 
 def run_length_quantiles(runs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
