@@ -7,6 +7,7 @@ import random
 import pytest
 
 from corpus_pipeline import STAGES, drop_exact_copies, drop_near_copies, keep_languages, run
+from probe_analytics.sources.sinks import cut_lineage
 
 
 def test_repeated_rows_and_shared_ids(spark):
@@ -20,9 +21,9 @@ def test_repeated_rows_and_shared_ids(spark):
     def left(found):
         return sorted((r.doc_id, r.text, r.lang) for r in found.collect() if r.doc_id < 10)
 
-    told = keep_languages(spark, docs, "").localCheckpoint()
+    told = cut_lineage(keep_languages(spark, docs, ""))
     assert left(told) == sorted(rows)
-    once = drop_exact_copies(spark, told, "").localCheckpoint()
+    once = cut_lineage(drop_exact_copies(spark, told, ""))
     assert left(once) == sorted([(1, a, "en"), (2, near, "en"), (3, b, "de"), (4, c, "en")])
     apart = drop_near_copies(spark, once.unionByName(docs.where("doc_id = 2 AND lang = 'de'").limit(1)).where("doc_id <> 3"), "")
     assert [(i, k) for i, _, k in left(apart)] in ([(1, "en"), (2, "de"), (4, "en")], [(2, "de"), (2, "en"), (4, "en")])
