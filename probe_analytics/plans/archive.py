@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import period_line
-from ..operators import archive
+from ..operators import archive, history
 from ..operators import runs as run_ops
+from ..sources.sinks import fresh_path, write_table
 from ..sources.tables import outage_records, probe_log
 from .outages import OUTAGE_LINE_SQL
 from .sql import RUNS_CTE, with_ctes
@@ -109,3 +110,32 @@ REPORT_WINDOW = ("2026-03-09 00:00:00", "2026-03-10 00:00:00")
 REPORT_WINDOW_SQL = with_ctes(RUNS_CTE) + f"""
 SELECT target, run_id, {OUTAGE_LINE_SQL} AS text FROM outages
 WHERE start_ts IS NOT NULL AND start_ts >= '{REPORT_WINDOW[0]}' AND start_ts < '{REPORT_WINDOW[1]}'"""
+
+
+def outage_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every outage once, from archived lists and the log; entries without a start are set aside as a table."""
+    outages = run_ops.detect_outages(probe_log(spark, base_dir), min_fails=3)
+    entries, undated = history.outage_entries(outage_records(spark, base_dir), outages)
+    folder = fresh_path(spark, "outage_history")
+    write_table(undated, "undated", f"{folder}/undated")
+    return history.merge_entries(write_table(entries, "entries", f"{folder}/entries"))
+
+
+HISTORY_SQL = with_ctes(RUNS_CTE) + "," + RECORDS_CTE + """,
+entries AS (
+  SELECT target, start_ts, end_ts, fails, 1 AS archived FROM records UNION ALL SELECT target, start_ts, end_ts, fails, 0 FROM outages
+),
+timed AS (
+  SELECT *, CASE WHEN length(start_ts) = 19 AND start_ts NOT LIKE '%T%' THEN try_strptime(start_ts, '%Y-%m-%d %H:%M:%S') END AS s,
+    CASE WHEN length(end_ts) = 19 AND end_ts NOT LIKE '%T%' THEN try_strptime(end_ts, '%Y-%m-%d %H:%M:%S') END AS e FROM entries
+),
+spans AS (SELECT * REPLACE (CASE WHEN e >= s THEN e END AS e) FROM timed WHERE s IS NOT NULL),
+marked AS (
+  SELECT *, s > max(coalesce(e, s)) OVER (PARTITION BY target ORDER BY s, e NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens FROM spans
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY target ORDER BY s, e NULLS FIRST ROWS UNBOUNDED PRECEDING) AS nth FROM marked
+)
+SELECT target, min(start_ts) AS start_ts, max(end_ts) FILTER (WHERE e IS NOT NULL) AS end_ts, max(fails)::BIGINT AS fails,
+  sum(archived)::BIGINT AS archived, sum(1 - archived)::BIGINT AS detected
+FROM numbered GROUP BY target, nth"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import hindsight
+from ..operators import hindsight, watched
 from ..operators.runs import failure_runs, runs_and_line_counts
 from ..sources.tables import probe_log, report_requests
 from .sql import RUNS_CTE, with_ctes
@@ -63,3 +63,29 @@ probes AS (
 SELECT target, n::BIGINT AS probes, seq AS change_seq, effective_ts AS change_ts, 100 * l / k AS lost_pct_before, 100 * (lost - l) / (n - k) AS lost_pct_after
 FROM probes WHERE k > 0 AND lost > 0 AND lost < n
 QUALIFY row_number() OVER (PARTITION BY target ORDER BY abs(n * l - k * lost) DESC, k) = 1"""
+
+
+def watched_time_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each target was up, down and not watched at all on each day."""
+    return watched.watched_time_by_day(probe_log(spark, base_dir))
+
+
+WATCHED_TIME_SQL = with_ctes(RUNS_CTE) + """,
+ends AS (
+  SELECT target, run_id, min(seq) FILTER (WHERE is_failure) AS first_lost FROM filled JOIN outages USING (target, run_id) GROUP BY ALL
+),
+marks AS (
+  SELECT target, seq, run_id, recovery, try_strptime(ts, '%Y-%m-%d %H:%M:%S') AS t FROM filled
+  WHERE try_strptime(ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL AND substr(ts, 18, 2) < '60'
+),
+spans AS (
+  SELECT *, date_diff('second', t, lead(t) OVER (PARTITION BY target ORDER BY seq)) AS n FROM marks
+),
+seconds AS (
+  SELECT target, t + to_seconds(unnest(range(n))) AS s, coalesce(seq >= first_lost AND NOT recovery, false) AS down
+  FROM spans LEFT JOIN ends USING (target, run_id) WHERE n BETWEEN 1 AND 60
+),
+states AS (SELECT target, s, bool_or(down) AS down FROM seconds GROUP BY target, s)
+SELECT target, strftime(s, '%Y-%m-%d') AS day, count(*) FILTER (WHERE NOT down)::BIGINT AS up_seconds,
+  count(*) FILTER (WHERE down)::BIGINT AS down_seconds, 86400 - count(*)::BIGINT AS unwatched_seconds
+FROM states GROUP BY 1, 2"""

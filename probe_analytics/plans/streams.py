@@ -15,6 +15,7 @@ from ..sources.sinks import fresh_path
 from ..sources.tables import PROBE_LOG, PROBE_OUTPUT, probe_log, table_path
 from ..streaming import live as tables
 from ..streaming import outages as live
+from ..streaming import silence
 from .sql import RUNS_CTE, with_ctes
 
 
@@ -114,3 +115,21 @@ counted AS (
 )
 SELECT o.target, o.run_id, o.start_ts, c.seq AS alert_seq, c.effective_ts AS alert_ts
 FROM outages o JOIN counted c ON c.target = o.target AND c.run_id = o.run_id AND c.nth = 3"""
+
+
+def stream_silent_monitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monitors that have stopped writing, from their raw output read as a stream."""
+    folder = fresh_path(spark, "stream_silent_monitors")
+    silence.expect_monitors(probe_log(spark, base_dir), folder)
+    silence.follow_monitors(stream_table(spark, base_dir, PROBE_OUTPUT, live.RAW_OUTPUT_SCHEMA), folder).awaitTermination()
+    return silence.silent_now(spark, folder)
+
+
+SILENT_MONITORS_SQL = """
+WITH heard AS (
+  SELECT target, max(received_at) AS last_received FROM (
+    SELECT target, received_at FROM probe_output UNION ALL SELECT target, NULL FROM probe_log
+  ) GROUP BY target
+),
+timed AS (SELECT *, date_diff('microsecond', last_received, max(last_received) OVER ()) / 1e6 AS silent_seconds FROM heard)
+SELECT target, last_received, silent_seconds FROM timed WHERE last_received IS NULL OR silent_seconds > 600"""

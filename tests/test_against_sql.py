@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from probe_analytics.plans import archive, fleet, hindsight, ingest, logs, outages, requests, streams
+from probe_analytics.plans import archive, fleet, hindsight, ingest, logs, outages, requests, retention, streams
 
 PAIRS = [
     (outages.parse_log_lines, outages.PARSED_LINES_SQL),
@@ -65,6 +65,10 @@ PAIRS = [
     (requests.outage_report_by_request_window, requests.WINDOW_REPORTS_SQL),
     (ingest.stamp_probe_output, ingest.STAMPED_SQL),
     (ingest.refresh_outages_table, ingest.REFRESHED_OUTAGES_SQL),
+    (archive.outage_history, archive.HISTORY_SQL),
+    (hindsight.watched_time_by_day, hindsight.WATCHED_TIME_SQL),
+    (retention.retire_old_log_lines, retention.RETIRED_SQL),
+    (streams.stream_silent_monitors, streams.SILENT_MONITORS_SQL),
     (streams.stream_outages, outages.OUTAGES_SQL),
     (streams.stream_outage_alerts, streams.ALERTS_SQL),
     (streams.stream_open_outages, fleet.OPEN_OUTAGES_SQL),
@@ -84,7 +88,8 @@ ODD = {
     archive.archived_vs_detected_outages, ingest.refresh_outages_table, streams.stream_outages,
     streams.stream_refresh_outages, fleet.targets_down_over_time, logs.round_trip_times_by_hour,
     logs.unrecognised_message_patterns, requests.outage_report_by_request_window, hindsight.down_at_request,
-    hindsight.loss_rate_change_points,
+    hindsight.loss_rate_change_points, archive.outage_history, hindsight.watched_time_by_day,
+    retention.retire_old_log_lines, streams.stream_silent_monitors,
 }
 
 
