@@ -137,6 +137,21 @@ def test_toxicity_and_quality_of_documents_not_learned_from(spark, data_root):
     assert good.where("kept = (quality = 1)").count() > 0.97 * good.count()
 
 
+def test_quality_is_told_by_words_where_texts_have_one_form(spark):
+    # made-up texts: good and bad ones differ in their words only
+    pick = random.Random(3)
+    good, bad = ("river stone maple cloud amber".split(), "bonus click prize deals cheap".split())
+    rows = [(i, " ".join(pick.choices(good if i % 2 else bad, k=30)) + ".", i % 2, "xx", "web") for i in range(120)]
+    docs = spark.createDataFrame([*rows, (500, None, 1, None, None), (501, "", 0, "xx", "web"), (502, "a", 0, None, "web")], "doc_id bigint, text string, quality int, lang string, source string")
+    model = fit_quality(docs.where("doc_id < 80"), docs.select("doc_id", "quality"))
+    found = {r.doc_id: r.kept for r in score_quality(docs, model).collect()}
+    assert len(found) == 123
+    assert all(found[i] == (i % 2 == 1) for i in range(80, 120))
+    unlabelled = score_quality(docs, fit_quality(docs, docs.where("false").select("doc_id", "quality")))
+    assert {r.evidence for r in unlabelled.collect()} == {0.5}
+    assert score_quality(docs.where("false"), model).isEmpty()
+
+
 def test_threats_count_whichever_side_their_target_stands_on():
     # threats made up for the test
     model = ToxicityModel({})
