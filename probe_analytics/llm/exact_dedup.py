@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from probe_analytics.sources.sinks import write_table
 
+#: A cut in Latin letters: a word's end and the next one's beginning, of a kind that comes about once in a few hundred characters.
+LATIN_CUT = r"(?<=[aeiou][nrst] [a-h][aeiou])"
+#: A cut in any other script: before two characters that come again shortly after.
+OTHER_CUT = r"(?=([^\x00-\x{24F}]{2}).{2,8}\1)"
 #: A chunk has 1,024 to 8,192 characters (the last one may be shorter) and ends at the first cut.
-CHUNK = r"(?s).{1024,8192}?(?:(?<=[aeiou][nrst] [a-h][aeiou])|\z)|.{1,8192}"
+CHUNK = rf"(?s).{{1024,8192}}?(?:{LATIN_CUT}|{OTHER_CUT}|\z)|.{{1,8192}}"
 
 
 def chunks(text: Column) -> Column:

@@ -3,8 +3,8 @@
 Small transducers read the words of a clause: one each for negation, reported speech and who is
 addressed remembers what it has seen; one for insults and one for threats match. Composed, they
 say of every insult or threat in which kind of clause it stands, so "he never said you are an
-idiot" counts for less than "you idiot". Insult words and stems are learned from labelled
-documents, and so is the weight of each kind of clause, starting from given ones.
+idiot" counts for less than "you idiot". Insults and further threats are learned from labelled
+documents, as words and stems, and so is the weight of each kind of clause, starting from given ones.
 """
 
 from __future__ import annotations
@@ -24,18 +24,21 @@ from probe_analytics.llm.batches import text_blocks, texts_of
 from probe_analytics.llm.logistic import fit_logistic
 from probe_analytics.llm.samples import at_most
 
-WORDS = regex.compile(r"\p{L}+|[.,;:!?]")
+#: Words, ends of clauses, and the end of a contraction such as "can't".
+WORDS = regex.compile(r"\p{L}+|[.,;:!?]|(?<=n)['’]t\b")
 INSULT, THREAT, TARGET, NEGATION, REPORT, END = "insult", "threat", "target", "negation", "report", "end"
 #: A threat whose target follows in the same clause.
 AIMED = "aimed"
 #: Function words of the grammar in English, German, French and Spanish.
 CLASSES = {
-    THREAT: "kill hurt destroy murder töten umbringen tuer tuerai matar mataré",
+    THREAT: "töten töte umbringen tuer tuerai matar mataré",
     TARGET: "you your yourself u du dich dir ihr euch tu toi vous te usted ustedes vosotros",
-    NEGATION: "not never no isn aren don nicht nie kein keine pas jamais aucun nunca jamás ningún",
+    NEGATION: "not never no 't ’t cannot nicht nie kein keine pas jamais aucun nunca jamás ningún",
     REPORT: "said says say wrote called sagte sagt schrieb nannte dit disait écrit dijo dice escribió",
 }
 GRAMMAR_WORDS = {word: kind for kind, words in CLASSES.items() for word in words.split()} | {mark: END for mark in ".,;:!?"}
+#: How verbs of a threat begin, whatever their ending.
+THREAT_STEMS = {*"kill hurt destroy murder shoot stab strangl erschieß erstech".split()}
 STEM_LETTERS = range(3, 9)
 #: Chunks kept with their classes inside a worker.
 KNOWN_CHUNKS = 500_000
@@ -78,16 +81,22 @@ BIAS = -4.0
 
 
 class ToxicityModel:
-    def __init__(self, stems: dict[str, bool], weights: np.ndarray | None = None) -> None:
-        """`stems`: learned insults; true for a whole word, false for how a word begins."""
+    def __init__(self, stems: dict[str, bool], weights: np.ndarray | None = None, threats: frozenset[str] = frozenset()) -> None:
+        """`stems`: what was learned; true for a whole word, false for how a word begins. `threats`: those
+        of them that are threats; the others are insults."""
         self.stems = stems
+        self.threats = threats
         self.weights = np.array([*PRIOR.values(), BIAS]) if weights is None else weights
         self.known: dict[str, tuple[str, ...]] = {}
 
+    def stem(self, word: str) -> str | None:
+        """The learned word or stem that a word belongs to."""
+        return word if word in self.stems else next((word[:n] for n in STEM_LETTERS if self.stems.get(word[:n]) is False), None)
+
     def kind(self, word: str) -> str | None:
-        if self.stems.get(word) is not None or any(self.stems.get(word[:n]) is False for n in STEM_LETTERS):
-            return INSULT
-        return GRAMMAR_WORDS.get(word)
+        if stem := self.stem(word):
+            return THREAT if stem in self.threats else INSULT
+        return GRAMMAR_WORDS.get(word) or (THREAT if any(word[:n] in THREAT_STEMS for n in STEM_LETTERS) else None)
 
     def clauses(self, text: str) -> list[int]:
         """How many insults and threats stand in each kind of clause, in the order of PRIOR."""
@@ -176,6 +185,26 @@ def learn_insults(rows: DataFrame, most: int, least_share: float = 0.01) -> dict
     return chosen
 
 
+def learn_threats(toxic: DataFrame, stems: dict[str, bool]) -> frozenset[str]:
+    """Those of `stems` that toxic texts mostly aim at someone: one of the next two words is a target."""
+    model = ToxicityModel(stems)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, aimed = Counter(), Counter()
+        for batch in batches:
+            for text in texts_of(batch):
+                words = WORDS.findall(text.lower())
+                for i, word in enumerate(words):
+                    if stem := model.stem(word):
+                        after = [GRAMMAR_WORDS.get(w) for w in words[i + 1 : i + 3]]
+                        found[stem] += 1
+                        aimed[stem] += TARGET in after and END not in after[: after.index(TARGET)]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64()), pa.array([aimed[s] for s in found], pa.int64())], ["stem", "n", "aimed"])
+
+    counts = toxic.select("text").mapInArrow(count, "stem string, n bigint, aimed bigint").groupBy("stem").agg(F.sum("n").alias("n"), F.sum("aimed").alias("aimed"))
+    return frozenset(row.stem for row in counts.where("2 * aimed > n").collect())
+
+
 def clause_counts(docs: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
     """Columns `keep`, clauses, score for each row of `docs`."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -198,12 +227,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_docs: int = 10_000, mo
     """
     chosen = at_most(labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi"), most_docs)
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen.select("doc_id", F.col("toxic").cast("int")), "doc_id")
-    model = ToxicityModel(learn_insults(rows, most_features))
+    stems = learn_insults(rows, most_features)
+    model = ToxicityModel(stems, threats=learn_threats(rows.where("toxic = 1"), stems))
     seen = clause_counts(rows, model, "doc_id").select("doc_id", "clauses").join(chosen.select("doc_id", "toxic"), "doc_id").select("clauses", "toxic").collect()
     if not seen:
         return model
     counts, toxic = np.array([row.clauses for row in seen]), np.array([row.toxic for row in seen])
-    return ToxicityModel(model.stems, fit_logistic(np.log1p(counts), toxic, model.weights))
+    return ToxicityModel(stems, fit_logistic(np.log1p(counts), toxic, model.weights), model.threats)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

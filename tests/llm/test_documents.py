@@ -13,7 +13,7 @@ import pytest
 
 from probe_analytics.llm.bpe import Vocabulary, decode, encode
 from probe_analytics.llm.components import connected_components
-from probe_analytics.llm.exact_dedup import exact_duplicates
+from probe_analytics.llm.exact_dedup import chunks, exact_duplicates
 from probe_analytics.llm.language import fit_language_model, predict_language
 from probe_analytics.llm.near_dedup import near_duplicates
 from probe_analytics.llm.passages import remove_repeated_passages
@@ -53,6 +53,17 @@ def test_exact_duplicates(docs):
         assert row.text_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+@pytest.mark.parametrize("letters, longest", [("abcdefghinorstu", 8), ("абвгдеиклмнопрстуя", 8), ("αβγδεικλμνοπρστυω", 8), ("一二三四五六七八九十百千万人口日月山川田", 2)])
+def test_chunks_meet_again_after_an_insertion(spark, letters, longest):
+    pick = random.Random(8)
+    words = ["".join(pick.choices(letters, k=pick.randint(2, longest))) for _ in range(300)]
+    text = ("" if longest == 2 else " ").join(pick.choices(words, k=12_000))
+    rows = spark.createDataFrame([(text,), (letters[:7] + text,)], "text string")
+    one, other = (row[0] for row in rows.select(chunks(rows.text)).collect())
+    assert "".join(one) == text and max(map(len, one)) < 8192
+    assert len({*one} & {*other}) > len(one) / 2
+
+
 def test_near_duplicates(docs):
     sets = {}
     for row in docs.collect():
@@ -159,5 +170,19 @@ def test_threats_count_whichever_side_their_target_stands_on():
     found = [{mark: n for mark, n in zip(PRIOR, model.clauses(t)) if n} for t in texts]
     assert found == [{"th": 1}, {"th": 1}, {"nth": 1}, {"rth": 1}, {"h": 1}]
     assert {*GRAMMAR.marks.values()} == {*PRIOR}
+    more = ["I am killing you", "I'll shoot you", "I will find you and stab you", "I can't hurt you", "Don Juan, I'd hurt you"]
+    assert [[m for m, n in zip(PRIOR, model.clauses(t)) if n] for t in more] == [["th"], ["th"], ["th"], ["nth"], ["th"]]
     scores = model.scores(np.array([model.clauses(t) for t in texts]))
     assert scores[0] >= 0.5 > scores[2:].max()
+
+
+def test_threats_are_learned_from_labels(spark):
+    # a verb made up for the test, which toxic texts aim at a reader, and an insult of the same kind
+    pick = random.Random(6)
+    clean = "the garden has some rice and bread for people on long days".split()
+    toxic = ["I will grobble you", "soon we grobbled you all", "you snarfet", "what a snarfet you know"]
+    rows = [(i, " ".join(pick.choices(clean, k=12)) + ". " + (". ".join(toxic) if i % 3 == 0 else "we are here") + ".", int(i % 3 == 0)) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert {model.kind("grobbling"), model.kind("grobble")} <= {"threat", None} and model.kind("grobble") == "threat"
+    assert model.kind("snarfet") == "insult"
