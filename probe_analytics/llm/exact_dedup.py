@@ -22,6 +22,10 @@ OTHER_CUT = r"(?=([^\x00-\x{24F}]{2}).{2,8}\1)"
 #: A chunk has 1,024 to 8,192 characters (the last one may be shorter) and ends at the first cut.
 CHUNK = rf"(?s).{{1024,8192}}?(?:{LATIN_CUT}|{OTHER_CUT}|\z)|.{{1,8192}}"
 
+#: Groups with more than one in this many of all rows are joined by broadcast, so that their rows need
+#: not meet in one task; there are always fewer such groups than this.
+MOST_LARGE = 1000
+
 
 def chunks(text: Column) -> Column:
     """The chunks of a text in order; joined, they are the text. An empty text has none."""
@@ -56,6 +60,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "exact_dedup_recipes",
     )
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe", "left").select(
+    groups = write_table(groups, "exact_dedup_groups")
+    large = F.col("group_size") > recipes.count() / MOST_LARGE
+    common = groups.where(large)
+    rare = recipes.join(F.broadcast(common.select("recipe")), "recipe", "left_anti").join(groups.where(~large), "recipe")
+    return recipes.join(F.broadcast(common), "recipe").unionByName(rare).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from probe_analytics.llm import exact_dedup
 from probe_analytics.llm.bpe import Vocabulary, decode, encode
 from probe_analytics.llm.components import connected_components
 from probe_analytics.llm.exact_dedup import chunks, exact_duplicates
@@ -45,7 +46,9 @@ def words_of(text):
     return WORD.findall(text or "")
 
 
-def test_exact_duplicates(docs):
+@pytest.mark.parametrize("most_large", [1000, 5])
+def test_exact_duplicates(docs, monkeypatch, most_large):
+    monkeypatch.setattr(exact_dedup, "MOST_LARGE", most_large)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for row in exact_duplicates(docs).collect():
         same = [i for i, t in texts.items() if t == texts[row.doc_id]]
