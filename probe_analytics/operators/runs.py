@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .lines import probe_flags
-from .scan import DEFAULT_BLOCK_WIDTH, DEFAULT_CHUNK_WIDTH, bucket_of, exclusive_prefix, last_in_order
+from .scan import DEFAULT_BLOCK_WIDTH, DEFAULT_CHUNK_WIDTH, bucket_of, deal_out, exclusive_prefix, last_in_order
 
 DEFAULT_MIN_FAILS = 3
 
@@ -40,12 +40,9 @@ def chunked_distinct(flags: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -
     column lets Spark use a hash aggregate inside the partitions. Operators that start from
     this same plan share its single shuffle when they run in one query.
     """
-    return (
-        flags.where(F.col("target").isNotNull())  # here, so that all branches have it and share the shuffle
-        .withColumn("chunk", bucket_of("seq", chunk_width))
-        .repartition("target", "chunk")
-        .distinct()
-    )
+    placed = flags.withColumn("chunk", bucket_of("seq", chunk_width))
+    # the filter stands here, so that all branches have it and share the shuffle
+    return deal_out(placed, "target", "chunk").where(F.col("target").isNotNull()).distinct()
 
 
 def annotate_lines(
@@ -64,9 +61,13 @@ def annotate_lines(
     One shuffle by `(target, chunk)` removes copies and feeds the per-chunk window; only
     the small per-chunk summary is shuffled by target.
     """
+    return annotate_distinct(chunked_distinct(flags, chunk_width), block_width)
+
+
+def annotate_distinct(distinct_flags: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """As `annotate_lines`, from the result of `chunked_distinct`."""
     rows = (
-        chunked_distinct(flags, chunk_width)
-        .withColumn("recovery", F.col("is_success") & ~F.col("is_failure"))
+        distinct_flags.withColumn("recovery", F.col("is_success") & ~F.col("is_failure"))
         # failure -> true, recovery -> false, any other line -> NULL
         .withColumn("kind", F.when(F.col("is_failure"), F.lit(True)).when(F.col("recovery"), F.lit(False)))
     )
@@ -91,7 +92,7 @@ def annotate_lines(
     # the sum stays in use even where only the latest stamps are: otherwise Spark drops `distinct`
     # from the summary's branch alone, and reads and shuffles the log a second time
     joined = local.join(carried.where(F.col("prev_runs") >= 0), ["target", "chunk"], "inner")
-    extra = [c for c in flags.columns if c not in ("target", "seq", "ts", "is_failure", "is_success")]
+    extra = [c for c in distinct_flags.columns if c not in ("target", "seq", "chunk", "ts", "is_failure", "is_success")]
     return joined.select(
         "target",
         "seq",
@@ -352,9 +353,8 @@ def runs_and_line_counts(
     """
     from ..sources.sinks import cut_lineage
 
-    flags = probe_flags(log_lines)
-    runs = failure_runs_from_lines(annotate_lines(flags, chunk_width, block_width))
-    rows = chunked_distinct(flags, chunk_width)
+    rows = chunked_distinct(probe_flags(log_lines), chunk_width)
+    runs = failure_runs_from_lines(annotate_distinct(rows, block_width))
     counts = rows.groupBy("target").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("is_success").cast("long")).alias("ok"),

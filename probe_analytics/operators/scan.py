@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_WIDTH = 1 << 15
 DEFAULT_BLOCK_WIDTH = 1 << 12
 
+#: About so many rows at most meet in one task, however long the log.
+ROWS_A_TASK = 1 << 19
+
 
 def bucket_of(order_col: str, width: int):
     """`order div width`: non-decreasing in the order column, so buckets keep line order."""
@@ -32,6 +35,21 @@ def bucket_of(order_col: str, width: int):
     return F.coalesce(F.expr(f"`{order_col}` div {int(width)}"), F.lit(0))
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal `rows` out by `keys` to as many tasks as keep the memory of each bounded.
+
+    Spark merges shuffle partitions by their compressed size, and flags and stamps of log lines
+    take a hundred times as much memory once read. So from one full task a core on, their number
+    is set by the number of rows; counting the rows of a stored table reads no columns.
+    """
+    spark = rows.sparkSession
+    tasks = -(-rows.count() // ROWS_A_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    # no fewer than in other shuffles, or joins would deal these rows out again
+    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def last_in_order(value: str, order: str):
     """Aggregate: the value at the largest `order` among rows where the value is not NULL."""
     return F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(order), F.col(value)))).getField(value)
