@@ -28,6 +28,7 @@ from ..operators.runs import (
     STATE_COLUMNS,
     alerts_in_continuation,
     check_min_fails,
+    chunked_distinct,
     continue_lines,
     outages_in_continuation,
 )
@@ -81,7 +82,7 @@ def update_outages(flags: DataFrame, folder: str, version: int, min_fails: int =
     spark, name = flags.sparkSession, str(version)
     store = f"{folder}/flags"
     known = read_ranges(spark, store, but=name)
-    fresh = write_batch(not_stored(flags.where("target IS NOT NULL").distinct(), known), store, name)
+    fresh = write_batch(not_stored(chunked_distinct(flags).drop("chunk"), known), store, name)
     state = _version(spark, folder, "state", version - 1)
     late = cut_lineage(fresh.join(state.select("target", "last_seq"), "target").where("seq <= last_seq").select("target").distinct())
     lines = cut_lineage(continue_lines(fresh.join(late, "target", "left_anti"), state))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from probe_analytics.operators import runs, scan
+from probe_analytics.streaming import live
 
 
 def _flags(spark, lines: int):
@@ -21,3 +22,11 @@ def test_a_task_of_run_detection_gets_a_bounded_number_of_lines(spark, monkeypat
     sizes = [row["count"] for row in lines.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(sizes) == 4000
     assert max(sizes) < 1000
+
+
+def test_live_tables_store_a_long_history_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scan, "ROWS_A_TASK", 200)
+    monkeypatch.setattr(runs.chunked_distinct, "__defaults__", (50,))
+    live.update_outages(_flags(spark, 2000), str(tmp_path), live.HISTORY)
+    assert len([*tmp_path.glob("flags/rows/*/part-*.parquet")]) > 4
+    assert live.outages_now(spark, str(tmp_path)).count() == 286
