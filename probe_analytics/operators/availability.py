@@ -66,13 +66,8 @@ def counts_to_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(
-    log_lines: DataFrame, length: int, chunk_width: int, block_width: int
-) -> DataFrame:
-    lines = annotate_lines(probe_flags(log_lines), chunk_width, block_width)
-    return lines.withColumn(
-        "bucket", F.coalesce(F.substring("effective_ts", 1, length), F.lit(UNKNOWN_PERIOD))
-    )
+def _bucket(length: int):
+    return F.coalesce(F.substring("effective_ts", 1, length), F.lit(UNKNOWN_PERIOD))
 
 
 def hourly_probe_counts(
@@ -84,8 +79,12 @@ def hourly_probe_counts(
 
     Output: target, hour, lines, ok, lost, other.
     """
-    rows = _bucketed(log_lines, 13, chunk_width, block_width)
-    return rows.groupBy("target", F.col("bucket").alias("hour")).agg(
+    return hourly_counts_of_lines(annotate_lines(probe_flags(log_lines), chunk_width, block_width))
+
+
+def hourly_counts_of_lines(annotated: DataFrame) -> DataFrame:
+    """As `hourly_probe_counts`, from the result of `annotate_lines`."""
+    return annotated.groupBy("target", _bucket(13).alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("is_success").cast("long")).alias("ok"),
         F.sum(F.col("is_failure").cast("long")).alias("lost"),
@@ -102,8 +101,8 @@ def daily_availability(
 
     Output: target, day, ok, lost, availability_pct, downtime.
     """
-    rows = _bucketed(log_lines, 10, chunk_width, block_width)
-    counts = _counts(rows, ["target", F.col("bucket").alias("day")]).where((F.col("ok") + F.col("lost")) > 0)
+    lines = annotate_lines(probe_flags(log_lines), chunk_width, block_width)
+    counts = _counts(lines, ["target", _bucket(10).alias("day")]).where((F.col("ok") + F.col("lost")) > 0)
     return counts.select(
         "target", "day", "ok", "lost",
         availability_pct().alias("availability_pct"),

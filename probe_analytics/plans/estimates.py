@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import availability as avail
 from ..operators import estimates
 from ..operators import forecast
 from ..operators import runs as run_ops
+from ..operators.lines import probe_flags
+from ..sources.sinks import cut_lineage_together
 from ..sources.tables import probe_log
 
 
@@ -33,6 +36,8 @@ def sampled_availability_estimate(spark: SparkSession, base_dir: str) -> DataFra
 
 def outage_forecast_next_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every target-hour for an outage start in the next hour."""
-    log = probe_log(spark, base_dir)
-    features = forecast.hour_features(avail.hourly_probe_counts(log), run_ops.detect_outages(log))
+    lines = run_ops.annotate_lines(probe_flags(probe_log(spark, base_dir)))
+    outages = run_ops.failure_runs_from_lines(lines).where(F.col("fails") >= run_ops.DEFAULT_MIN_FAILS)
+    # the features read both tables several times, and each time would go through the whole log
+    features = forecast.hour_features(*cut_lineage_together(avail.hourly_counts_of_lines(lines), outages.select("target", "start_ts")))
     return forecast.forecast_next_hour(features)

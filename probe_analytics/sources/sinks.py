@@ -8,8 +8,10 @@ Each write goes to a fresh sub-folder; nothing existing is replaced or removed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,6 +51,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cut_lineage_together(*tables: DataFrame) -> list[DataFrame]:
+    """As `cut_lineage` for several tables at once, so that they share what they have in common."""
+    parts = [table.withColumn("_part", F.lit(n)) for n, table in enumerate(tables)]
+    stored = cut_lineage(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+    return [stored.where(F.col("_part") == n).select(*table.columns) for n, table in enumerate(tables)]
+
+
 def write_text_reports(report: DataFrame, key: str, folder: str, mode: str = "errorifexists") -> None:
     """Write each report (rows of one `key`) as its own text output, lines in `line_no` order.
 

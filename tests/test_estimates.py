@@ -74,3 +74,10 @@ def test_forecast_scores_every_hour_and_trains_on_the_past(spark, small_dir):
     trained = [r.hour for r in scored if r.in_training]
     held_out = [r.hour for r in scored if not r.in_training]
     assert trained and (not held_out or max(trained) <= min(held_out))
+
+
+def test_the_forecast_goes_through_the_log_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(estimate_plans.forecast, "forecast_next_hour", lambda features: features)
+    features = estimate_plans.outage_forecast_next_hour(spark, small_dir)
+    assert features.inputFiles() == []
+    assert features.count() > 0
