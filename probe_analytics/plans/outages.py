@@ -18,7 +18,7 @@ from ..operators import periods as period_ops
 from ..operators import reports as report_ops
 from ..operators import runs as run_ops
 from ..sources.logfiles import read_log_files, read_named_log_files
-from ..sources.sinks import cut_lineage, fresh_path, write_text_reports
+from ..sources.sinks import cut_lineage, fresh_path, write_table, write_text_reports
 from ..sources.tables import probe_log
 from .sql import RUNS_CTE, TOTALS_CTE, PARSED_LINES_CTE, with_ctes
 
@@ -189,6 +189,8 @@ def daily_reports_of_files(spark: SparkSession, folder: str | None, targets: dic
         logs.append(read_log_files(spark, folder))
     if not logs:
         raise ValueError("name a folder or files to report on")
-    report = cut_lineage(report_ops.coarse_report(reduce(DataFrame.unionByName, logs), min_fails=3, granularity="day"))
+    # reading numbers the lines of every file, so it is done once, not for each step of the detection
+    log = write_table(reduce(DataFrame.unionByName, logs), "lines_of_files")
+    report = cut_lineage(report_ops.coarse_report(log, min_fails=3, granularity="day"))
     write_text_reports(report, "target", reports_to)
     return report

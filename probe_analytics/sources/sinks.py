@@ -58,16 +58,23 @@ def cut_lineage_together(*tables: DataFrame) -> list[DataFrame]:
     return [stored.where(F.col("_part") == n).select(*table.columns) for n, table in enumerate(tables)]
 
 
+#: Opening a file takes longer than writing a usual report, so a task writes so many reports.
+REPORTS_A_TASK = 50
+
+
 def write_text_reports(report: DataFrame, key: str, folder: str, mode: str = "errorifexists") -> None:
     """Write each report (rows of one `key`) as its own text output, lines in `line_no` order.
 
     Every key gets a folder `<key>=<value>` of text files; range partitioning on
     `(key, line_no)` keeps a long report in several consecutive part files (read in name
     order they give the lines in order), so no single task has to hold a whole large report.
+    Many reports are dealt out by their number, since by size Spark would leave thousands of small
+    ones to one task.
     """
+    tasks = 1 + report.select(key).distinct().count() // REPORTS_A_TASK
+    spread = report.repartitionByRange(tasks, key, "line_no") if tasks > 1 else report.repartitionByRange(key, "line_no")
     (
-        report.repartitionByRange(key, "line_no")
-        .sortWithinPartitions(key, "line_no")
+        spread.sortWithinPartitions(key, "line_no")
         .select(key, "text")
         .write.mode(mode)
         .partitionBy(key)

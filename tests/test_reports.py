@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from logs import log_df, log_rows
 from probe_analytics.functions import text
@@ -142,3 +143,13 @@ def test_text_outputs_hold_each_report_in_order(spark, tmp_path):
             with open(os.path.join(part_dir, name), encoding="utf-8") as f:
                 lines += f.read().splitlines()
         assert lines == report_text(report, target)
+
+
+def test_many_small_reports_are_written_by_several_tasks(spark, tmp_path):
+    from probe_analytics.sources.sinks import write_text_reports
+
+    reports = spark.range(300).select(F.col("id").alias("target"), F.lit(1).alias("line_no"), F.lit("no outage").alias("text"))
+    write_text_reports(reports, "target", str(tmp_path / "reports"))
+    files = [*tmp_path.glob("reports/target=*/part-*.txt")]
+    assert len(files) == 300
+    assert len({file.name.split("-")[1] for file in files}) > 3
