@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from probe_analytics.sources.sinks import write_table
 
 
-def _hang(links: DataFrame, larger: bool) -> DataFrame:
-    """Links (node, to) with node > to, after each node has hung its larger or smaller neighbours on the least."""
-    if larger:
-        links = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
-    least = links.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
-    hung = (links.where("to > node") if larger else links).join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-    return hung.unionByName(least.withColumnRenamed("least", "to")).where("node <> to")
+def _hang_larger(links: DataFrame) -> DataFrame:
+    """Links (node, to) with node > to, after each node has hung its larger neighbours on the least node it sees."""
+    both = links.select(F.explode(F.array(F.struct("node", "to"), F.struct(F.col("to").alias("node"), F.col("node").alias("to")))).alias("link"))
+    least = both.groupBy("link.node").agg(F.min("link.to").alias("least")).select(F.col("node").alias("to"), F.least("least", "node").alias("least"))
+    return links.join(least, "to").select("node", F.col("least").alias("to"))
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """As `_hang_larger`, after each node has hung itself and its smaller neighbours on the least of these."""
+    least = links.groupBy("node").agg(F.min("to").alias("least"))
+    hung = links.join(least, "node").select(F.explode(F.array("node", "to")).alias("node"), F.col("least").alias("to"))
+    return hung.where("node <> to")
 
 
 def _finished(links: DataFrame) -> bool:
@@ -39,5 +44,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("node <> to").select(F.greatest("node", "to").alias("node"), F.least("node", "to").alias("to")).distinct()
     links = write_table(links, "components")
     while not _finished(links):
-        links = write_table(_hang(_hang(links, True), False).distinct(), "components")
+        links = write_table(_hang_smaller(_hang_larger(links)).distinct(), "components")
     return links.select("node", F.col("to").alias("component"))

@@ -36,6 +36,8 @@ BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 FACTORS = np.random.default_rng(8).integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURES = "doc_id bigint, n_shingles bigint, set_key binary, signature binary"
+#: Text whose words are hashed at once; the arrays for it take some fifty times as much memory.
+TEXT_BYTES = 1 << 18
 #: Shingles in one side of a block of a family.
 BLOCK_SHINGLES = 1_000_000
 
@@ -60,7 +62,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", TEXT_BYTES):
                 sets = list(shingle_sets(block.column("text")))
                 keys = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 signs = [minhash(s).tobytes() if len(s) else None for s in sets]
@@ -121,7 +123,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", TEXT_BYTES):
                 sets = pa.array([s.tobytes() for s in shingle_sets(block.column("text"))], pa.binary())
                 yield pa.RecordBatch.from_arrays([block.column("id"), sets], ["id", "shingles"])
 
@@ -150,12 +152,11 @@ def _links(pairs: DataFrame, signs: DataFrame, sets: DataFrame, percent: int, mi
     return verified(left, percent)
 
 
-def _family_links(members: DataFrame, percent: int, miss: float) -> DataFrame:
-    """Links (node, to) between the parts of each family: members has family, id, part, signature, shingles."""
+def _family_links(members: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links (node, to) between the parts of each family: members has family, id, part, signature, n_shingles."""
     limits = least_matches(percent / 100, miss)
-    size = F.sum(F.octet_length("shingles") / 8)
-    cuts = members.groupBy("family").agg(F.ceil(size / BLOCK_SHINGLES).cast("int").alias("cuts"))
-    cut = members.join(cuts, "family").withColumn("cut", F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int"))
+    cuts = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("cuts"))
+    cut = members.join(cuts, "family").join(sets, "id").withColumn("cut", F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int"))
     # a block has two cuts of a family; each cut meets every other, and itself
     blocks = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
     blocks = blocks.withColumns({"low": F.least("cut", "other"), "high": F.greatest("cut", "other")})
@@ -190,11 +191,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
     without an id has no component and is kept.
     """
     signed = write_table(signatures(docs), "near_dedup_signatures")
-    classes = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    classes = write_table(classes, "near_dedup_classes")
-    named = signed.join(classes.select(F.col("id").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
-    bands = named.dropDuplicates(["doc_id", "set_key"]).select(
-        F.col("doc_id").alias("id"),
+    classes = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
+    # equal sets have equal signatures
+    classes = write_table(classes.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "near_dedup_classes")
+    bands = classes.select(
+        "id",
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))))).alias("band"),
     )
     bands = write_table(bands, "near_dedup_bands")
@@ -202,7 +203,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
     buckets = write_table(bands.join(shared, "band"), "near_dedup_buckets")
 
     met = write_table(buckets.select("id").distinct(), "near_dedup_met")
-    signs = signed.withColumnRenamed("doc_id", "id").where("set_key IS NOT NULL").join(met, "id", "left_semi").select("id", "signature")
+    signs = signed.withColumnRenamed("doc_id", "id").where("set_key IS NOT NULL").join(met, "id", "left_semi").select("id", "signature", "n_shingles")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(met, "id", "left_semi")
     sets = write_table(full_sets(texts).where("octet_length(shingles) > 0"), "near_dedup_sets")
 
@@ -215,8 +216,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, miss: float = 1e-5) -> D
     if not open_buckets.isEmpty():
         families = connected_components(open_buckets.select(F.col("leader").alias("to"), F.col("id").alias("node")))
         members = open_buckets.select("id", "part").distinct().join(families.withColumnRenamed("node", "id"), "id", "left")
-        members = members.select("id", "part", F.coalesce("component", "id").alias("family")).join(signs, "id").join(sets, "id")
-        more = _family_links(members, percent, miss)
+        members = members.select("id", "part", F.coalesce("component", "id").alias("family")).join(signs, "id")
+        more = _family_links(members, sets, percent, miss)
         parts = connected_components(parts.select("node", F.col("component").alias("to")).unionByName(more))
 
     found = classes.join(parts.withColumnRenamed("node", "id"), "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))

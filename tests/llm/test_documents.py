@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from probe_analytics.llm import exact_dedup
+from probe_analytics.llm import components, exact_dedup
 from probe_analytics.llm.bpe import Vocabulary, decode, encode
 from probe_analytics.llm.components import connected_components
 from probe_analytics.llm.exact_dedup import chunks, exact_duplicates
@@ -126,6 +126,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {tuple(r) for r in found} == {(i, 1) for i in range(2, 41)} | {(i, 100) for i in range(101, 130)}
 
 
+def test_a_pass_over_links_reads_them_few_times(spark, monkeypatch):
+    scans, write = [], components.write_table
+
+    def counted(table, name):
+        scans.append(table._jdf.queryExecution().executedPlan().toString().count("FileScan parquet"))
+        return write(table, name)
+
+    monkeypatch.setattr(components, "write_table", counted)
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 9)], "node bigint, to bigint")
+    assert connected_components(links).count() == 8
+    assert 0 < max(scans) <= 8
+
+
 def test_language(spark):
     known = {"en": "the house and the garden are green", "de": "das haus und der garten sind grün"}
     rows = [(i, t, k) for i, (k, t) in enumerate([*known.items()] * 5)] + [(90, None, "de"), (91, "text", None)]
