@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 from probe_analytics.llm.batches import text_blocks, texts_of
 from probe_analytics.llm.bpe import SPACES, WORDS, byte_letters, chunks_of
 
-#: Pieces in each half of a worker's stores of known ids (see RecentIds); about 200 bytes each.
-RECENT_PIECES = 300_000
+#: Pieces in each half of a worker's store of known ids (see RecentIds); about 200 bytes each.
+RECENT_PIECES = 500_000
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX_ENTRY = 1000
 FILE_SCHEMA = "doc_id bigint, part int, part_start bigint, n_tokens int, ids array<int>"
@@ -60,10 +60,12 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its chunks between white space, one after the other,
     and a chunk those of its words, so the model sees each distinct word once. Texts with one of the
-    tokenizer's own special tokens go through the whole tokenizer.
+    tokenizer's own special tokens go through the whole tokenizer. A broadcast encoder stays in a
+    Python worker from task to task, and so does what it knows.
     """
 
     def __init__(self, spec: str) -> None:
+        self.spec = spec
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -71,26 +73,29 @@ class WordEncoder:
         self.special = [t["content"] for t in json.loads(spec)["added_tokens"]]
         self.words = regex.compile(WORDS)
         self.letters = dict(enumerate(byte_letters()))
-        self.chunk_ids, self.word_ids = RecentIds(self.encode_chunk), RecentIds(self.encode_word)
+        self.packed = {i: struct.pack("<I", i) for i in self.tokenizer.get_vocab().values()}
+        self.ids = RecentIds(self.encode_chunk)
+
+    def __reduce__(self) -> tuple:
+        return WordEncoder, (self.spec,)
 
     def encode_word(self, word: str) -> bytes:
         if not (word.isascii() and word.isprintable()):  # other bytes have letters of their own
             word = word.encode().decode("latin-1").translate(self.letters)
-        ids = [token.id for token in self.model.tokenize(word)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(word)])
 
     def encode_chunk(self, chunk: str) -> bytes:
-        if not chunk.isascii():
-            # lower case of a sigma doesn't depend on its place in a word here
-            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
-        chunk = chunk.lower()
-        return self.word_ids[chunk] if chunk.isalpha() else b"".join(map(self.word_ids.__getitem__, self.words.findall(chunk)))
+        words = [chunk] if chunk.isalpha() else self.words.findall(chunk)
+        return self.encode_word(chunk) if words == [chunk] else b"".join([self.ids[w] for w in words])
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if any(t in text for t in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.chunk_ids.__getitem__, chunks_of(text)))
+        if not text.isascii():
+            # lower case of a sigma doesn't depend on its place in a word here
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return b"".join(map(self.ids.__getitem__, chunks_of(text.lower())))
 
 
 def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> None:
@@ -101,11 +106,11 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
     their own ids, in an order set by a hash of the text. No documents give files without rows.
     Other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(spec)
+    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(spec))
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = WordEncoder(shared.value), 0
+        encoder, before = shared.value, 0
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 ids = [encoder.encode(t) + end for t in texts_of(block)]

@@ -61,3 +61,17 @@ def test_files_have_stripes_and_filters_reach_them(spark, spec, tmp_path, monkey
     found.explain("formatted")
     assert "EqualTo(doc_id,17)" in capsys.readouterr().out
     assert [r.doc_id for r in found.collect()] == [17]
+
+
+def test_workers_keep_what_they_know_from_task_to_task(spark, spec):
+    shared = spark.sparkContext.broadcast(token_files.WordEncoder(spec))
+
+    def known_before(_):
+        encoder = shared.value
+        before = len(encoder.ids)
+        encoder.encode("One two one")
+        return [(before, len(encoder.ids))]
+
+    sizes = spark.sparkContext.parallelize(range(40), 40).mapPartitions(known_before).collect()
+    assert len([before for before, _ in sizes if before == 0]) < 20
+    assert {after for _, after in sizes} == {2}  # "One" and "one" are the same to the vocabulary
