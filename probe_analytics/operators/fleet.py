@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.clock import seconds_between
 from ..sources.sinks import cut_lineage
 from .periods import UNKNOWN_PERIOD
-from .scan import exclusive_prefix
+from .scan import BLOCK_COLUMNS, deal_out_pairs, exclusive_prefix
 
 
 def outage_durations(outages: DataFrame) -> DataFrame:
@@ -126,7 +126,8 @@ def co_outage_pairs(outages: DataFrame) -> DataFrame:
     Two closed intervals overlap exactly when one starts inside the other. Each outage is
     repeated once per hour bucket it covers and meets only the outages that start in those
     buckets, so the join produces the overlapping pairs and, at the edges of an outage, few
-    others; a pair with equal starts is taken in one order only, so it counts once.
+    others; a pair with equal starts is taken in one order only, so it counts once. When much of
+    the fleet is down in the same hour, its pairs are shared out among many tasks.
     Output: target_a, target_b, overlaps, first_overlap.
     """
     nodes = closed_intervals(outages)
@@ -142,15 +143,22 @@ def co_outage_pairs(outages: DataFrame) -> DataFrame:
     later = (F.col("a_start") < F.col("b_start")) | (
         (F.col("a_start") == F.col("b_start")) & (F.col("a_target") < F.col("b_target"))
     )
-    pairs = covering.join(starting, "bucket").where(
+    covering, starting, tasks = deal_out_pairs(covering, starting, "bucket")
+    block = ["bucket", *BLOCK_COLUMNS]
+    pairs = covering.join(starting, block).where(
         (F.col("a_target") != F.col("b_target")) & (F.col("b_start") <= F.col("a_end")) & later
     )
-    return pairs.groupBy(
-        F.least("a_target", "b_target").alias("target_a"), F.greatest("a_target", "b_target").alias("target_b")
+    # counted within each block first, which needs no shuffle
+    in_block = pairs.groupBy(
+        *block, F.least("a_target", "b_target").alias("target_a"), F.greatest("a_target", "b_target").alias("target_b")
     ).agg(
         F.count(F.lit(1)).alias("overlaps"),
         F.min("b_start").alias("first_overlap"),
     )
+    return in_block.repartition(tasks, "target_a", "target_b").groupBy("target_a", "target_b").agg(
+        F.sum("overlaps").alias("overlaps"),
+        F.min("first_overlap").alias("first_overlap"),
+    )
 
 
 def incident_clusters(outages: DataFrame) -> DataFrame:

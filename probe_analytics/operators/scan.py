@@ -50,6 +50,42 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
+#: Rows that share a key in a join of pairs meet in blocks of about so many by so many.
+BLOCK_SIDE = 1 << 8
+
+#: The columns that name a block of pairs besides the key.
+BLOCK_COLUMNS = ["_left_block", "_right_block"]
+
+
+def deal_out_pairs(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int]:
+    """Lay out two tables for an inner join on `key` that makes many pairs of few rows.
+
+    The pairs of a key grow with the square of its rows, so a key that many rows share would be too
+    much for one task. Its rows are cut into blocks on both sides, and each block of `left` meets
+    each of `right` once. Join the results on `[key, *BLOCK_COLUMNS]`. The number of tasks follows
+    the number of pairs, and is returned too.
+    """
+    from ..sources.sinks import cut_lineage
+
+    blocks = F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_SIDE))
+    sizes = cut_lineage(
+        left.groupBy(key).agg(F.count(F.lit(1)).alias("_n_left"), blocks.alias("_left_blocks"))
+        .join(right.groupBy(key).agg(F.count(F.lit(1)).alias("_n_right"), blocks.alias("_right_blocks")), key)
+    )
+    repeated = F.col("_n_left") * F.col("_right_blocks") + F.col("_n_right") * F.col("_left_blocks")
+    totals = sizes.agg(F.sum(F.col("_n_left") * F.col("_n_right")), F.sum(repeated)).first()
+    tasks, placing_tasks = (max(1, -(-(total or 0) // ROWS_A_TASK)) for total in totals)
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own)
+        other_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other)
+        # rows are few before they are repeated for each block of the other side, so that is shared out too
+        sized = rows.join(sizes, key).repartition(placing_tasks, *rows.columns)
+        return sized.select(*rows.columns, own_block, other_block).repartition(tasks, key, *BLOCK_COLUMNS)
+
+    return placed(left, *BLOCK_COLUMNS), placed(right, *reversed(BLOCK_COLUMNS)), tasks
+
+
 def last_in_order(value: str, order: str):
     """Aggregate: the value at the largest `order` among rows where the value is not NULL."""
     return F.max(F.when(F.col(value).isNotNull(), F.struct(F.col(order), F.col(value)))).getField(value)
